@@ -179,3 +179,46 @@ def stg_sellers_as_written(sellers: DataFrame, at=None) -> DataFrame:
 def stg_orders_as_written(orders: DataFrame, at=None) -> DataFrame:
     """Orders staged with the on-time test on the raw, not upper-cased, status."""
     return stg_orders(orders, literal_case=True, at=at)
+
+
+def reject_reasons() -> dict[str, tuple[str, list[tuple[str, Column]]]]:
+    """Why each staging model drops a source row: model -> (source table, [(reason, condition)]).
+
+    Reasons are tested in order and a row is counted under the first that
+    applies; rows matching none are kept by the model.
+    """
+    c = F.col
+    value = nan_to_null("payment_value")
+    return {
+        "stg_orders": ("order_headers", [("order_id null", c("order_id").isNull())]),
+        "stg_customers": ("customers", [("customer_id null", c("customer_id").isNull())]),
+        "stg_sellers": ("sellers", [("seller_id null", c("seller_id").isNull())]),
+        "stg_products": ("products", [("product_id null", c("product_id").isNull())]),
+        "stg_order_items": (
+            "order_items",
+            [
+                ("order_id null", c("order_id").isNull()),
+                ("product_id null", c("product_id").isNull()),
+                ("seller_id null", c("seller_id").isNull()),
+            ],
+        ),
+        "stg_payments": (
+            "order_payments",
+            [
+                ("order_id null", c("order_id").isNull()),
+                ("payment_value not positive", F.coalesce(~(value > 0), F.lit(True))),
+            ],
+        ),
+        "stg_reviews": (
+            "order_reviews",
+            [("order_id null", c("order_id").isNull()), ("review_score null", c("review_score").isNull())],
+        ),
+    }
+
+
+def reject_reason(rules: list[tuple[str, Column]]) -> Column:
+    """The first reason whose condition holds, NULL when the row is kept."""
+    expr = None
+    for reason, cond in rules:
+        expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))
+    return expr
