@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mercato.operators import checks, profiling, staging, typed
 from mercato.plans.context import shared_dir
 from mercato.sources.schemas import ACCEPTED_VALUES, RELATIONSHIPS, SOURCE_TABLES, UNIQUE_COLUMNS, source_rules
+from mercato.sources.csv import read_inferred
 from mercato.sources.tables import read_table, read_tables
 
 NUMERIC_TABLES = ("order_items", "order_payments", "order_reviews", "products", "geolocation")
@@ -219,3 +220,35 @@ def staging_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows dropped by each staging filter, quarantined in the shared folder."""
     return staging_rejects(spark, source_dir, f"{shared_dir(spark)}/mercato/quarantine")
 
+
+
+def inferred_csv_profile(spark: SparkSession, folder: str, tables=SOURCE_TABLES) -> DataFrame:
+    """Profile CSV extracts ``<folder>/<table>.csv`` read with inferred column types.
+
+    One row per column of each readable extract: the inferred type and the
+    NULL profile, status 'ok'.  An extract that cannot be read gives one row
+    with status 'error' and the reason, and the other extracts still run.
+    """
+    frames = []
+    errors = []
+    for name in tables:
+        try:
+            df = read_inferred(spark, f"{folder.rstrip('/')}/{name}.csv")
+            if not df.columns:
+                raise ValueError("no columns")
+            frames.append(
+                profiling.null_profile(df, name)
+                .withColumnRenamed("data_type", "inferred_type")
+                .withColumn("status", F.lit("ok"))
+                .withColumn("message", F.lit(None).cast("string"))
+            )
+        except Exception as err:
+            errors.append((name, None, None, None, None, None, None, "error", str(err).splitlines()[0][:500]))
+    schema = (
+        "table_name string, column_name string, inferred_type string, non_null bigint, null_count bigint, "
+        "null_percentage double, non_null_percentage double, status string, message string"
+    )
+    out = spark.createDataFrame(errors, schema)
+    for f in frames:
+        out = out.unionByName(f)
+    return out
