@@ -125,25 +125,40 @@ def long_values(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.inline(pairs))
 
 
-def numeric_profile(df: DataFrame, table: str) -> DataFrame:
-    """Per numeric column: mean, exact median, min, max and sample standard deviation."""
-    cols = numeric_columns(df)
-    if not cols:
+def _long_values_of(tables: Mapping[str, DataFrame]) -> tuple[DataFrame | None, list[tuple[str, str]]]:
+    """Numeric values of all ``tables`` stacked as (table_name, column_name, value), and the column list."""
+    frames, names = [], []
+    for table, df in tables.items():
+        cols = numeric_columns(df)
+        if cols:
+            frames.append(long_values(df, table, cols))
+            names += [(table, c) for c in cols]
+    return (_union(frames) if frames else None), names
+
+
+def numeric_profile(tables: Mapping[str, DataFrame] | DataFrame, table: str | None = None) -> DataFrame | None:
+    """Per numeric column: mean, exact median, min, max and sample standard deviation.
+
+    Takes one table (``df, name``) or a mapping of tables; all columns of all
+    tables share one aggregate and one exact-percentile pass.
+    """
+    tables = {table: tables} if isinstance(tables, DataFrame) else tables
+    values, names = _long_values_of(tables)
+    if values is None:
         return None
-    values = long_values(df, table, cols)
-    stats = values.groupBy("table_name", "column_name").agg(
+    keys = ["table_name", "column_name"]
+    stats = values.groupBy(*keys).agg(
         F.avg("value").alias("mean"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.stddev_samp("value").alias("std_dev"),
     )
-    med = exact_percentiles(values, ["table_name", "column_name"], "value", [0.5]).select(
-        "table_name", "column_name", F.col("value").alias("median")
+    med = exact_percentiles(values, keys, "value", [0.5]).select(*keys, F.col("value").alias("median"))
+    spark = values.sparkSession
+    listed = spark.createDataFrame(names, "table_name string, column_name string")
+    return listed.join(stats, keys, "left").join(med, keys, "left").select(
+        *keys, "mean", "median", "min_value", "max_value", "std_dev"
     )
-    names = df.sparkSession.createDataFrame([(table, c) for c in cols], "table_name string, column_name string")
-    return names.join(stats, ["table_name", "column_name"], "left").join(
-        med, ["table_name", "column_name"], "left"
-    ).select("table_name", "column_name", "mean", "median", "min_value", "max_value", "std_dev")
 
 
 def string_profile(df: DataFrame, table: str) -> DataFrame:
@@ -177,12 +192,16 @@ def duplicate_profile(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def outlier_profile(df: DataFrame, table: str) -> DataFrame:
-    """Per numeric column: quartiles, 1.5 IQR fences and the number of values outside them."""
-    cols = numeric_columns(df)
-    if not cols:
+def outlier_profile(tables: Mapping[str, DataFrame] | DataFrame, table: str | None = None) -> DataFrame | None:
+    """Per numeric column: quartiles, 1.5 IQR fences and the number of values outside them.
+
+    The fences (one row per column, a bound known from the schemas) are
+    broadcast to the values for counting.
+    """
+    tables = {table: tables} if isinstance(tables, DataFrame) else tables
+    values, names = _long_values_of(tables)
+    if values is None:
         return None
-    values = long_values(df, table, cols)
     keys = ["table_name", "column_name"]
     quart = exact_percentiles(values, keys, "value", [0.25, 0.75]).groupBy(*keys).agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
@@ -194,7 +213,7 @@ def outlier_profile(df: DataFrame, table: str) -> DataFrame:
         "q3",
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lower_fence"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper_fence"),
-    )
+    ).checkpoint(eager=True)
     v = F.col("value")
     counts = (
         values.where(v.isNotNull())
@@ -202,9 +221,9 @@ def outlier_profile(df: DataFrame, table: str) -> DataFrame:
         .groupBy(*keys)
         .agg(count_if((v < F.col("lower_fence")) | (v > F.col("upper_fence"))).alias("outliers"))
     )
-    names = df.sparkSession.createDataFrame([(table, c) for c in cols], "table_name string, column_name string")
+    listed = values.sparkSession.createDataFrame(names, "table_name string, column_name string")
     return (
-        names.join(fences, keys, "left")
+        listed.join(fences, keys, "left")
         .join(counts, keys, "left")
         .select(*keys, "q1", "q3", "lower_fence", "upper_fence", F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers"))
     )
@@ -250,7 +269,8 @@ def quality_scores(nulls: DataFrame, duplicates: DataFrame) -> DataFrame:
         F.sum("null_percentage").alias("_null_sum"),
         F.avg("null_percentage").alias("avg_null_pct"),
     )
-    score = F.greatest(F.lit(0.0), F.lit(100.0) - 0.5 * F.col("_null_sum") - 2.0 * F.col("duplicate_pct"))
+    raw = F.lit(100.0) - 0.5 * F.col("_null_sum") - 2.0 * F.col("duplicate_pct")
+    score = F.when(raw.isNotNull(), F.greatest(F.lit(0.0), raw))
     return per_table.join(duplicates, "table_name").select(
         "table_name",
         "rows",

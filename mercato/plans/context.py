@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.operators import enrich, staging
 from mercato.sources.tables import read_table
@@ -52,6 +53,13 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+def write_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Store ``df`` like :func:`write_table` and count its rows on the same pass."""
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
+    stored = write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    return stored, int(obs.get["rows"])
+
+
 class Models:
     """Lazily composed staged and enriched models over one source folder.
 

@@ -67,7 +67,7 @@ def approx_distinct_profile_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def numeric_column_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per numeric source column: mean, exact median, min, max and sample standard deviation."""
-    return profiling.over_tables(profiling.numeric_profile, _tables(spark, source_dir, NUMERIC_TABLES))
+    return profiling.numeric_profile(_tables(spark, source_dir, NUMERIC_TABLES))
 
 
 def approx_numeric_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def approx_numeric_profile_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def outlier_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per numeric source column: quartiles, 1.5 IQR fences and outlier count."""
-    return profiling.over_tables(profiling.outlier_profile, _tables(spark, source_dir, NUMERIC_TABLES))
+    return profiling.outlier_profile(_tables(spark, source_dir, NUMERIC_TABLES))
 
 
 def string_column_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,9 +115,10 @@ def profile_sources(
 
     Unreadable tables are skipped and listed in ``out/skipped``; the job fails
     only when no table could be read.  Saved, as JSON ordered by table name:
-    ``tables`` (per-table summary), ``columns`` (per-column statistics),
-    ``dataset`` (score and generation time) and ``issues``.  Returns the
-    per-table summary.
+    ``columns`` (per-column statistics) and ``duplicates``, computed once from
+    the sources; then ``tables`` (per-table summary), ``dataset`` (score and
+    generation time) and ``issues``, derived from the stored profile.  Returns
+    the per-table summary.
     """
     readable: dict[str, DataFrame] = {}
     skipped: list[tuple[str, str]] = []
@@ -132,10 +133,21 @@ def profile_sources(
         raise RuntimeError(f"no source table could be profiled under {source_dir}")
     stamp = generated_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
-    nulls = profiling.over_tables(profiling.null_profile, readable)
+    keys = ["table_name", "column_name"]
+    columns = (
+        profiling.over_tables(profiling.null_profile, readable)
+        .join(profiling.over_tables(profiling.distinct_profile, readable), keys, "left")
+        .join(profiling.numeric_profile(readable), keys, "left")
+        .join(profiling.over_tables(profiling.string_profile, readable), keys, "left")
+    )
+    columns.orderBy(*keys).coalesce(1).write.mode("overwrite").json(f"{out}/columns")
     dups = profiling.over_tables(profiling.duplicate_profile, readable)
-    scores = profiling.quality_scores(nulls, dups)
-    summary = scores.select(
+    dups.orderBy("table_name").coalesce(1).write.mode("overwrite").json(f"{out}/duplicates")
+
+    stored_columns = spark.read.schema(columns.schema).json(f"{out}/columns")
+    stored_dups = spark.read.schema(dups.schema).json(f"{out}/duplicates")
+    nulls = stored_columns.select("table_name", "column_name", "null_percentage")
+    summary = profiling.quality_scores(nulls, stored_dups).select(
         "table_name",
         "rows",
         "columns",
@@ -144,22 +156,14 @@ def profile_sources(
         "quality_score",
         profiling.quality_band("quality_score").alias("band"),
     )
-    keys = ["table_name", "column_name"]
-    columns = (
-        nulls.join(profiling.over_tables(profiling.distinct_profile, readable), keys, "left")
-        .join(profiling.over_tables(profiling.numeric_profile, readable), keys, "left")
-        .join(profiling.over_tables(profiling.string_profile, readable), keys, "left")
-    )
-    stored = summary.orderBy("table_name").coalesce(1)
-    stored.write.mode("overwrite").json(f"{out}/tables")
+    summary.orderBy("table_name").coalesce(1).write.mode("overwrite").json(f"{out}/tables")
     saved = spark.read.schema(summary.schema).json(f"{out}/tables")
-    columns.orderBy(*keys).coalesce(1).write.mode("overwrite").json(f"{out}/columns")
     profiling.dataset_score(saved).withColumn("generated_at", F.lit(stamp).cast("timestamp_ntz")).coalesce(1).write.mode(
         "overwrite"
     ).json(f"{out}/dataset")
-    profiling.quality_issues(nulls, dups).orderBy("table_name", "column_name").coalesce(1).write.mode("overwrite").json(
-        f"{out}/issues"
-    )
+    profiling.quality_issues(nulls, stored_dups).orderBy("table_name", "column_name").coalesce(1).write.mode(
+        "overwrite"
+    ).json(f"{out}/issues")
     spark.createDataFrame(skipped, "table_name string, reason string").coalesce(1).write.mode("overwrite").json(
         f"{out}/skipped"
     )

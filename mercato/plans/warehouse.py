@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import enrich, marts, staging
-from mercato.plans.context import shared_dir, write_table
+from mercato.plans.context import shared_dir, write_counted
 from mercato.sources.tables import read_table
 
 # model -> (inputs, builder); inputs are source tables for staging, stored models otherwise.
@@ -63,9 +63,9 @@ def build_models(spark: SparkSession, source_dir: str, out: str, names: Sequence
     for model in wanted:
         inputs, builder = MODELS[model]
         df = builder(*[_input(spark, source_dir, out, i, built) for i in inputs])
-        stored = write_table(df, f"{out}/{model}")
+        stored, rows = write_counted(df, f"{out}/{model}")
         built[model] = stored
-        counts.append((model, stored.count()))
+        counts.append((model, rows))
     return spark.createDataFrame(counts, "model_name string, rows bigint")
 
 
