@@ -59,3 +59,24 @@ def nan_to_null(x: Column | str) -> Column:
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
     """``num / den`` in double, NULL when ``den`` is 0 or NULL."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
+
+
+def quote(name: str) -> str:
+    """A column name quoted for Spark SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """A string literal for Spark SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def round2_sql(x: str) -> str:
+    """SQL text of :func:`round2` applied to the SQL expression ``x``."""
+    v = f"CAST(({x}) AS DOUBLE)"
+    return f"(signum({v}) * CAST(floor(abs({v}) * 100.0D + 0.5D) AS DOUBLE) / 100.0D + 0.0D)"
+
+
+def pct_sql(part: str, whole: str) -> str:
+    """SQL text of :func:`pct`: ``round2(100 * part / whole)``, NULL when ``whole`` is 0 or NULL."""
+    return round2_sql(f"try_divide(100.0D * CAST(({part}) AS DOUBLE), CAST(({whole}) AS DOUBLE))")

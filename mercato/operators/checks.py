@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.functions.numeric import count_if
+from mercato.functions.numeric import count_if, literal, quote
 
 
 def not_null(df: DataFrame, column: str) -> DataFrame:
@@ -109,45 +109,42 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
-def _result(table: str, column: str, check: str, failures: Column) -> Column:
-    return F.struct(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(check).alias("check_name"),
-        failures.cast("long").alias("failures"),
+def _result_sql(table: str, column: str, check: str, failures: str) -> str:
+    return (
+        f"named_struct('table_name', {literal(table)}, 'column_name', {literal(column)}, "
+        f"'check_name', {literal(check)}, 'failures', CAST({failures} AS BIGINT))"
     )
 
 
 def _rule_frames(tables: Mapping[str, DataFrame], rules) -> list[DataFrame]:
-    """One small DataFrame per table (not-null and accepted-value rules) or per uniqueness rule."""
+    """One small DataFrame per table (not-null and accepted-value rules) or per uniqueness rule.
+
+    Every not-null and accepted-value rule of a table is one aggregate in a
+    single scan of that table; each uniqueness rule is one grouped count.
+    """
     frames: list[DataFrame] = []
-    per_table: dict[str, list[Column]] = {}
+    per_table: dict[str, list[str]] = {}
     for table, column, check, values in rules:
-        c = F.col(column)
+        q = quote(column)
         if check == "not_null":
-            per_table.setdefault(table, []).append(_result(table, column, check, count_if(c.isNull())))
+            per_table.setdefault(table, []).append(_result_sql(table, column, check, f"count_if({q} IS NULL)"))
         elif check == "accepted_values":
-            bad = F.when(c.isNotNull() & ~c.isin(list(values)), c)
-            per_table.setdefault(table, []).append(_result(table, column, check, F.count_distinct(bad)))
+            listed = ", ".join(literal(v) for v in values)
+            bad = f"count(DISTINCT CASE WHEN {q} IS NOT NULL AND {q} NOT IN ({listed}) THEN {q} END)"
+            per_table.setdefault(table, []).append(_result_sql(table, column, check, bad))
         elif check == "unique":
-            frames.append(
-                unique(tables[table], column).agg(_result(table, column, check, F.count(F.lit(1))).alias("r"))
-            )
+            frames.append(unique(tables[table], column).agg(F.expr(_result_sql(table, column, check, "count(1)")).alias("r")))
         else:
             raise ValueError(f"unknown check {check!r}")
     for table, results in per_table.items():
-        frames.append(tables[table].agg(F.array(*results).alias("rs")).select(F.inline("rs")).select(
-            F.struct(*[F.col(f.name) for f in RESULT_SCHEMA.fields]).alias("r")
-        ))
+        frames.append(tables[table].agg(F.expr(f"array({', '.join(results)})").alias("rs")).selectExpr("explode(rs) AS r"))
     return frames
 
 
 def _ordered(results: DataFrame, rules) -> DataFrame:
-    order = F.create_map(
-        *[x for i, (t, c, k, _) in enumerate(rules) for x in (F.lit(f"{t}|{c}|{k}"), F.lit(i))]
-    )
-    key = F.concat_ws("|", "table_name", "column_name", "check_name")
-    return results.withColumn("_order", order[key]).orderBy("_order").drop("_order")
+    pairs = ", ".join(f"{literal(f'{t}|{c}|{k}')}, {i}" for i, (t, c, k, _) in enumerate(rules))
+    order = F.expr(f"map({pairs})[concat_ws('|', table_name, column_name, check_name)]")
+    return results.withColumn("_order", order).orderBy("_order").drop("_order")
 
 
 def run_checks(tables: Mapping[str, DataFrame], rules, fail_fast: bool = False) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.functions.numeric import count_if, nan_to_null, pct
+from mercato.functions.numeric import count_if, literal, pct, pct_sql, quote
 from mercato.operators.quantiles import exact_percentiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -29,11 +29,10 @@ def _union(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _value(df: DataFrame, name: str) -> Column:
-    """The column with NaN as NULL for floating types."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    return nan_to_null(c) if isinstance(dtype, (T.FloatType, T.DoubleType)) else c
+def _value_sql(field: T.StructField) -> str:
+    """SQL text of a column with NaN as NULL for floating types."""
+    q = quote(field.name)
+    return f"CASE WHEN NOT isnan({q}) THEN {q} END" if isinstance(field.dataType, (T.FloatType, T.DoubleType)) else q
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -56,27 +55,55 @@ def table_shape(df: DataFrame, table: str, size_bytes: int | None = None) -> Dat
 
 def null_profile(df: DataFrame, table: str) -> DataFrame:
     """Per column: type, non-NULL and NULL counts and their percentages."""
-    rows = F.count(F.lit(1))
-    structs = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.count(_value(df, f.name)).cast("long").alias("non_null"),
-            (rows - F.count(_value(df, f.name))).cast("long").alias("null_count"),
-        )
+    structs = ", ".join(
+        f"named_struct('column_name', {literal(f.name)}, 'data_type', {literal(f.dataType.simpleString())}, "
+        f"'non_null', count({_value_sql(f)}), 'null_count', count(1) - count({_value_sql(f)}))"
         for f in df.schema.fields
-    ]
-    out = df.agg(F.array(*structs).alias("_cols"), rows.alias("_rows")).select(
-        F.lit(table).alias("table_name"), "_rows", F.inline("_cols")
     )
-    return out.select(
+    out = df.agg(F.expr(f"array({structs})").alias("_cols"), F.count(F.lit(1)).alias("_rows"))
+    return out.selectExpr(
+        f"{literal(table)} AS table_name", "_rows", "inline(_cols)"
+    ).selectExpr(
         "table_name",
         "column_name",
         "data_type",
-        "non_null",
-        "null_count",
-        pct("null_count", "_rows").alias("null_percentage"),
-        pct("non_null", "_rows").alias("non_null_percentage"),
+        "CAST(non_null AS BIGINT) AS non_null",
+        "CAST(null_count AS BIGINT) AS null_count",
+        f"{pct_sql('null_count', '_rows')} AS null_percentage",
+        f"{pct_sql('non_null', '_rows')} AS non_null_percentage",
+    )
+
+
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """Per column, from one scan: type, NULL counts and percentages, exact distinct values and text lengths.
+
+    Length statistics are NULL for non-text columns.
+    """
+    parts = []
+    for f in df.schema.fields:
+        v, q = _value_sql(f), quote(f.name)
+        text = isinstance(f.dataType, T.StringType)
+        parts.append(
+            f"named_struct('column_name', {literal(f.name)}, 'data_type', {literal(f.dataType.simpleString())}, "
+            f"'non_null', count({v}), 'null_count', count(1) - count({v}), "
+            f"'distinct_values', CAST(count(DISTINCT {v}) AS BIGINT), "
+            f"'min_length', {f'CAST(min(length({q})) AS BIGINT)' if text else 'CAST(NULL AS BIGINT)'}, "
+            f"'max_length', {f'CAST(max(length({q})) AS BIGINT)' if text else 'CAST(NULL AS BIGINT)'}, "
+            f"'empty_strings', {f'CAST(count_if(length({q}) = 0) AS BIGINT)' if text else 'CAST(NULL AS BIGINT)'})"
+        )
+    out = df.agg(F.expr(f"array({', '.join(parts)})").alias("_cols"), F.count(F.lit(1)).alias("_rows"))
+    return out.selectExpr(f"{literal(table)} AS table_name", "_rows", "inline(_cols)").selectExpr(
+        "table_name",
+        "column_name",
+        "data_type",
+        "CAST(non_null AS BIGINT) AS non_null",
+        "CAST(null_count AS BIGINT) AS null_count",
+        f"{pct_sql('null_count', '_rows')} AS null_percentage",
+        f"{pct_sql('non_null', '_rows')} AS non_null_percentage",
+        "distinct_values",
+        "min_length",
+        "max_length",
+        "empty_strings",
     )
 
 
@@ -89,40 +116,53 @@ def distinct_profile(df: DataFrame, table: str, approx: bool = False, rsd: float
     relative standard deviation ``rsd``; only the sketches are shuffled.
     """
     if not approx:
-        structs = [
-            F.struct(F.lit(f.name).alias("column_name"), F.count_distinct(_value(df, f.name)).cast("long").alias("distinct_values"))
+        structs = ", ".join(
+            f"named_struct('column_name', {literal(f.name)}, 'distinct_values', CAST(count(DISTINCT {_value_sql(f)}) AS BIGINT))"
             for f in df.schema.fields
-        ]
-        return df.agg(F.array(*structs).alias("_cols")).select(F.lit(table).alias("table_name"), F.inline("_cols"))
-    pairs = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), _text_key(df, f.name).alias("value")) for f in df.schema.fields
-    ])
-    sketches = (
-        df.select(F.inline(pairs))
-        .groupBy("column_name")
+        )
+        return df.agg(F.expr(f"array({structs})").alias("_cols")).selectExpr(f"{literal(table)} AS table_name", "inline(_cols)")
+    return approx_distinct_profile({table: df}, rsd)
+
+
+def approx_distinct_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct non-NULL values per column of several tables in one aggregate.
+
+    Every table becomes (table, column, value-as-text) rows; one HyperLogLog++
+    sketch per column with relative standard deviation ``rsd`` is merged across
+    partitions, so only sketches are shuffled.  A column without values gets 0.
+    """
+    frames = []
+    names = []
+    for table, df in tables.items():
+        pairs = ", ".join(
+            f"named_struct('column_name', {literal(f.name)}, 'value', {_text_key_sql(f)})" for f in df.schema.fields
+        )
+        frames.append(df.selectExpr(f"{literal(table)} AS table_name", f"inline(array({pairs}))"))
+        names += [(table, f.name, None) for f in df.schema.fields]
+    spark = frames[0].sparkSession
+    listed = spark.createDataFrame(names, "table_name string, column_name string, value string")
+    return (
+        _union(frames + [listed])
+        .groupBy("table_name", "column_name")
         .agg(F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct"))
     )
-    names = df.sparkSession.createDataFrame([(table, f.name) for f in df.schema.fields], "table_name string, column_name string")
-    return names.join(sketches, "column_name", "left").select(
-        "table_name", "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct")
-    )
 
 
-def _text_key(df: DataFrame, name: str) -> Column:
+def _text_key_sql(field: T.StructField) -> str:
     """A value as text that is equal exactly when the values are (NaN as NULL, -0.0 as 0.0)."""
-    dtype = df.schema[name].dataType
-    c = _value(df, name)
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        c = c + F.lit(0.0)
-    return c.cast("string")
+    v = _value_sql(field)
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        v = f"({v} + 0.0D)"
+    return f"CAST({v} AS STRING)"
 
 
 def long_values(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """(table_name, column_name, value) rows for numeric ``columns``, NaN as NULL, as double."""
-    pairs = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), _value(df, c).cast("double").alias("value")) for c in columns
-    ])
-    return df.select(F.lit(table).alias("table_name"), F.inline(pairs))
+    fields = {f.name: f for f in df.schema.fields}
+    pairs = ", ".join(
+        f"named_struct('column_name', {literal(c)}, 'value', CAST({_value_sql(fields[c])} AS DOUBLE))" for c in columns
+    )
+    return df.selectExpr(f"{literal(table)} AS table_name", f"inline(array({pairs}))")
 
 
 def _long_values_of(tables: Mapping[str, DataFrame]) -> tuple[DataFrame | None, list[tuple[str, str]]]:
@@ -166,16 +206,13 @@ def string_profile(df: DataFrame, table: str) -> DataFrame:
     cols = string_columns(df)
     if not cols:
         return None
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.min(F.length(c)).cast("long").alias("min_length"),
-            F.max(F.length(c)).cast("long").alias("max_length"),
-            count_if(F.length(c) == 0).alias("empty_strings"),
-        )
+    structs = ", ".join(
+        f"named_struct('column_name', {literal(c)}, 'min_length', CAST(min(length({quote(c)})) AS BIGINT), "
+        f"'max_length', CAST(max(length({quote(c)})) AS BIGINT), "
+        f"'empty_strings', CAST(count_if(length({quote(c)}) = 0) AS BIGINT))"
         for c in cols
-    ]
-    return df.agg(F.array(*structs).alias("_cols")).select(F.lit(table).alias("table_name"), F.inline("_cols"))
+    )
+    return df.agg(F.expr(f"array({structs})").alias("_cols")).selectExpr(f"{literal(table)} AS table_name", "inline(_cols)")
 
 
 def duplicate_profile(df: DataFrame, table: str) -> DataFrame:

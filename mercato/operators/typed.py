@@ -8,6 +8,8 @@ scanned once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +60,7 @@ def parse_metrics(df: DataFrame, table: str) -> list[Column]:
 
 def write_typed(df: DataFrame, table: str, path: str) -> list[tuple]:
     """Write the typed copy of ``df`` to ``path`` (replacing it) and return its parse report rows."""
-    obs = Observation(f"parse_{table}")
+    obs = Observation(f"parse_{table}_{uuid.uuid4().hex}")
     observed = df.observe(obs, *parse_metrics(df, table))
     typed_copy(observed, table).write.mode("overwrite").parquet(path)
     m = obs.get

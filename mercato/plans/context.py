@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +62,20 @@ def write_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     return stored, int(obs.get["rows"])
 
 
+def run_concurrently(tasks: Sequence[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent Spark actions from up to ``workers`` threads; results in task order.
+
+    Each task submits its own Spark job; the scheduler runs them side by side,
+    which keeps executors busy when single tables are small.  An exception in a
+    task is raised here after all tasks have finished.
+    """
+    if workers <= 1 or len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 class Models:
     """Lazily composed staged and enriched models over one source folder.
 

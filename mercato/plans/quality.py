@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import checks, profiling, staging, typed
-from mercato.plans.context import shared_dir
+from mercato.plans.context import run_concurrently, shared_dir
 from mercato.sources.schemas import ACCEPTED_VALUES, RELATIONSHIPS, SOURCE_TABLES, UNIQUE_COLUMNS, source_rules
 from mercato.sources.csv import read_inferred
 from mercato.sources.tables import read_table, read_tables
@@ -62,7 +62,7 @@ def column_distinct_profile_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_distinct_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per column of every source: estimated number of distinct non-NULL values."""
-    return profiling.over_tables(profiling.distinct_profile, _tables(spark, source_dir), approx=True)
+    return profiling.approx_distinct_profile(_tables(spark, source_dir))
 
 
 def numeric_column_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,7 +125,8 @@ def profile_sources(
     for name in tables:
         try:
             df = read_table(spark, source_dir, name)
-            df.schema
+            if not df.columns:
+                raise ValueError("no columns")
             readable[name] = df
         except Exception as err:
             skipped.append((name, str(err).splitlines()[0][:500]))
@@ -134,15 +135,16 @@ def profile_sources(
     stamp = generated_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
     keys = ["table_name", "column_name"]
-    columns = (
-        profiling.over_tables(profiling.null_profile, readable)
-        .join(profiling.over_tables(profiling.distinct_profile, readable), keys, "left")
-        .join(profiling.numeric_profile(readable), keys, "left")
-        .join(profiling.over_tables(profiling.string_profile, readable), keys, "left")
+    columns = profiling.over_tables(profiling.column_profile, readable).join(
+        profiling.numeric_profile(readable), keys, "left"
     )
-    columns.orderBy(*keys).coalesce(1).write.mode("overwrite").json(f"{out}/columns")
     dups = profiling.over_tables(profiling.duplicate_profile, readable)
-    dups.orderBy("table_name").coalesce(1).write.mode("overwrite").json(f"{out}/duplicates")
+    run_concurrently(
+        [
+            lambda: columns.orderBy(*keys).coalesce(1).write.mode("overwrite").json(f"{out}/columns"),
+            lambda: dups.orderBy("table_name").coalesce(1).write.mode("overwrite").json(f"{out}/duplicates"),
+        ]
+    )
 
     stored_columns = spark.read.schema(columns.schema).json(f"{out}/columns")
     stored_dups = spark.read.schema(dups.schema).json(f"{out}/duplicates")
@@ -158,14 +160,15 @@ def profile_sources(
     )
     summary.orderBy("table_name").coalesce(1).write.mode("overwrite").json(f"{out}/tables")
     saved = spark.read.schema(summary.schema).json(f"{out}/tables")
-    profiling.dataset_score(saved).withColumn("generated_at", F.lit(stamp).cast("timestamp_ntz")).coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{out}/dataset")
-    profiling.quality_issues(nulls, stored_dups).orderBy("table_name", "column_name").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{out}/issues")
-    spark.createDataFrame(skipped, "table_name string, reason string").coalesce(1).write.mode("overwrite").json(
-        f"{out}/skipped"
+    dataset = profiling.dataset_score(saved).withColumn("generated_at", F.lit(stamp).cast("timestamp_ntz"))
+    issues = profiling.quality_issues(nulls, stored_dups).orderBy("table_name", "column_name")
+    skipped_df = spark.createDataFrame(skipped, "table_name string, reason string")
+    run_concurrently(
+        [
+            lambda: dataset.coalesce(1).write.mode("overwrite").json(f"{out}/dataset"),
+            lambda: issues.coalesce(1).write.mode("overwrite").json(f"{out}/issues"),
+            lambda: skipped_df.coalesce(1).write.mode("overwrite").json(f"{out}/skipped"),
+        ]
     )
     return saved
 
@@ -177,10 +180,10 @@ def profile_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def typed_sources(spark: SparkSession, source_dir: str, out: str, tables=SOURCE_TABLES) -> DataFrame:
     """Write typed copies of the sources under ``out/<table>`` and report parse failures per column."""
-    rows: list[tuple] = []
-    for name in tables:
-        rows += typed.write_typed(read_table(spark, source_dir, name), name, f"{out}/{name}")
-    return spark.createDataFrame(rows, typed.REPORT_SCHEMA)
+    reports = run_concurrently(
+        [lambda n=n: typed.write_typed(read_table(spark, source_dir, n), n, f"{out}/{n}") for n in tables]
+    )
+    return spark.createDataFrame([row for rows in reports for row in rows], typed.REPORT_SCHEMA)
 
 
 def typed_source_parse_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,20 +199,24 @@ def staging_rejects(spark: SparkSession, source_dir: str, out: str) -> DataFrame
     the quarantine, and every listed reason appears, with 0 when nothing was
     dropped for it.
     """
-    counts = []
     listed = []
+    jobs = []
     for model, (table, rules) in staging.reject_reasons().items():
         listed += [(model, reason, i) for i, (reason, _) in enumerate(rules)]
-        reason = staging.reject_reason(rules)
-        src = read_table(spark, source_dir, table)
-        rejected = src.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
-        rejected.write.mode("overwrite").parquet(f"{out}/{model}")
-        counts.append(
-            spark.read.parquet(f"{out}/{model}")
-            .groupBy(F.col("reject_reason").alias("reason"))
-            .agg(F.count(F.lit(1)).cast("long").alias("rejected_rows"))
-            .withColumn("model_name", F.lit(model))
+        rejected = (
+            read_table(spark, source_dir, table)
+            .withColumn("reject_reason", staging.reject_reason(rules))
+            .where(F.col("reject_reason").isNotNull())
         )
+        jobs.append(lambda df=rejected, m=model: df.write.mode("overwrite").parquet(f"{out}/{m}"))
+    run_concurrently(jobs)
+    counts = [
+        spark.read.parquet(f"{out}/{model}")
+        .groupBy(F.col("reject_reason").alias("reason"))
+        .agg(F.count(F.lit(1)).cast("long").alias("rejected_rows"))
+        .withColumn("model_name", F.lit(model))
+        for model in staging.reject_reasons()
+    ]
     all_counts = counts[0]
     for c in counts[1:]:
         all_counts = all_counts.unionByName(c)

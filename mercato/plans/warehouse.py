@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import enrich, marts, staging
-from mercato.plans.context import shared_dir, write_counted
+from mercato.plans.context import run_concurrently, shared_dir, write_counted
 from mercato.sources.tables import read_table
 
 # model -> (inputs, builder); inputs are source tables for staging, stored models otherwise.
@@ -49,24 +49,37 @@ def _input(spark: SparkSession, source_dir: str, out: str, name: str, built: Map
     return read_table(spark, source_dir, name)
 
 
-def build_models(spark: SparkSession, source_dir: str, out: str, names: Sequence[str]) -> DataFrame:
+def _level(model: str) -> int:
+    inputs, _ = MODELS[model]
+    return 1 + max((_level(i) for i in inputs if i in MODELS), default=-1)
+
+
+def build_models(spark: SparkSession, source_dir: str, out: str, names: Sequence[str], workers: int = 4) -> DataFrame:
     """Build ``names`` in dependency order from stored upstream tables; return (model_name, rows).
 
-    Unknown names fail before anything is written.
+    Models of the same dependency level (the seven staging tables, the two
+    enriched tables, the four marts) are independent and are written as
+    concurrent Spark jobs from up to ``workers`` threads.  Unknown names fail
+    before anything is written.
     """
     unknown = [n for n in names if n not in MODELS]
     if unknown:
         raise ValueError(f"unknown models: {', '.join(unknown)}")
     wanted = [m for m in MODEL_ORDER if m in set(names)]
     built: dict[str, DataFrame] = {}
-    counts = []
-    for model in wanted:
+    counts: dict[str, int] = {}
+
+    def build(model: str):
         inputs, builder = MODELS[model]
         df = builder(*[_input(spark, source_dir, out, i, built) for i in inputs])
-        stored, rows = write_counted(df, f"{out}/{model}")
-        built[model] = stored
-        counts.append((model, rows))
-    return spark.createDataFrame(counts, "model_name string, rows bigint")
+        return write_counted(df, f"{out}/{model}")
+
+    for level in sorted({_level(m) for m in wanted}):
+        batch = [m for m in wanted if _level(m) == level]
+        for model, (stored, rows) in zip(batch, run_concurrently([lambda m=m: build(m) for m in batch], workers)):
+            built[model] = stored
+            counts[model] = rows
+    return spark.createDataFrame([(m, counts[m]) for m in wanted], "model_name string, rows bigint")
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, out: str, select: Iterable[str] | None = None) -> DataFrame:

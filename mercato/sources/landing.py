@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.timeparse import parse_timestamp
+from mercato.plans.context import run_concurrently
 from mercato.sources.schemas import SCHEMAS, SOURCE_TABLES, TIMESTAMP_COLUMNS
 from mercato.sources.tables import read_table
 
@@ -39,7 +41,7 @@ def date_folder(root: str, table: str, day: dt.date) -> str:
 def land_raw(df: DataFrame, root: str, table: str, load_date: str, compression: str = "gzip") -> int:
     """Store ``df`` under ``root/table`` for ``load_date``, replacing only that date; return rows written."""
     day = validate_load_date(load_date)
-    obs = Observation(f"land_{table}")
+    obs = Observation(f"land_{table}_{uuid.uuid4().hex}")
     dated = df.observe(obs, F.count(F.lit(1)).alias("rows")).select(
         "*",
         F.lit(f"{day.year:04d}").alias("year"),
@@ -71,11 +73,13 @@ def land_all(
     root: str,
     load_date: str | None = None,
     tables: Iterable[str] = SOURCE_TABLES,
+    workers: int = 4,
 ) -> DataFrame:
     """Land every source table for ``load_date`` (default today) and write a load manifest.
 
     The date is checked before anything is written.  A table that fails does
-    not stop the others.  Returns one row per table: status 'uploaded' or
+    not stop the others; tables are written as concurrent Spark jobs from up to
+    ``workers`` threads.  Returns one row per table: status 'uploaded' or
     'failed', rows written (NULL when failed) and a message.  The manifest
     (load date, destination, total_files, successful_uploads,
     failed_uploads, total_size_mb of the successes) is written as JSON to
@@ -83,13 +87,15 @@ def land_all(
     """
     load_date = load_date or dt.date.today().isoformat()
     day = validate_load_date(load_date)
-    results = []
-    for table in tables:
+
+    def land_one(table: str) -> tuple:
         try:
             rows = land_raw(read_table(spark, source_dir, table), root, table, load_date)
-            results.append((table, "uploaded", rows, f"landed {rows} rows in {date_folder(root, table, day)}"))
+            return (table, "uploaded", rows, f"landed {rows} rows in {date_folder(root, table, day)}")
         except Exception as err:
-            results.append((table, "failed", None, str(err).splitlines()[0][:500]))
+            return (table, "failed", None, str(err).splitlines()[0][:500])
+
+    results = run_concurrently([lambda t=t: land_one(t) for t in tables], workers)
     landed = [date_folder(root, t, day) for t, status, _, _ in results if status == "uploaded"]
     manifest = spark.createDataFrame(
         [
