@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.timeparse import days_between
+from mercato.functions.measures import days_to_delivery
 from mercato.operators.summaries import payment_summary
 
 ENHANCED_ORDER_COLUMNS = (
@@ -49,7 +49,7 @@ def int_orders_enhanced(orders: DataFrame, customers: DataFrame, payments: DataF
     cust = customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state", "region")
     joined = orders.join(cust, "customer_id", "left").join(payment_summary(payments), "order_id", "left")
     return joined.withColumn(
-        "days_to_delivery", days_between("order_delivered_customer_date", "order_purchase_timestamp")
+        "days_to_delivery", days_to_delivery("order_delivered_customer_date", "order_purchase_timestamp")
     ).select(*ENHANCED_ORDER_COLUMNS)
 
 

@@ -319,6 +319,19 @@ def quality_scores(nulls: DataFrame, duplicates: DataFrame) -> DataFrame:
     )
 
 
+def profile_summary(nulls: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Per table: rows, columns, mean null percentage, duplicate rows, quality score and band."""
+    return quality_scores(nulls, duplicates).select(
+        "table_name",
+        "rows",
+        "columns",
+        "avg_null_pct",
+        "duplicate_rows",
+        "quality_score",
+        quality_band("quality_score").alias("band"),
+    )
+
+
 def quality_band(score: Column | str) -> Column:
     """green from 90, yellow from 70, otherwise red; NULL for a NULL score."""
     s = F.col(score) if isinstance(score, str) else score
@@ -357,6 +370,7 @@ __all__ = [
     "numeric_profile",
     "outlier_profile",
     "over_tables",
+    "profile_summary",
     "quality_band",
     "quality_issues",
     "quality_scores",

@@ -16,8 +16,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.classify import payment_term_category, region, sentiment
+from mercato.functions.measures import (
+    days_late,
+    days_to_respond,
+    delivered_on_time,
+    has_invalid_values,
+    incomplete_info,
+    product_volume_liters,
+    seller_responded,
+    total_item_cost,
+)
 from mercato.functions.numeric import nan_to_null
-from mercato.functions.timeparse import days_between, parse_timestamp, whole_days
+from mercato.functions.timeparse import parse_timestamp
+
+
+def require(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows whose ``keys`` are all non-NULL."""
+    cond = None
+    for k in keys:
+        cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
+    return df.where(cond)
 
 
 def audit_time(at=None) -> Column:
@@ -28,7 +46,7 @@ def audit_time(at=None) -> Column:
 def stg_customers(customers: DataFrame, literal_case: bool = False, at=None) -> DataFrame:
     """Customers with upper-cased city and state and a macro-region."""
     state = F.col("customer_state")
-    return customers.where(F.col("customer_id").isNotNull()).select(
+    return require(customers, "customer_id").select(
         "customer_id",
         "customer_unique_id",
         "customer_zip_code_prefix",
@@ -42,7 +60,7 @@ def stg_customers(customers: DataFrame, literal_case: bool = False, at=None) ->
 def stg_sellers(sellers: DataFrame, literal_case: bool = False, at=None) -> DataFrame:
     """Sellers with upper-cased city and state and a macro-region."""
     state = F.col("seller_state")
-    return sellers.where(F.col("seller_id").isNotNull()).select(
+    return require(sellers, "seller_id").select(
         "seller_id",
         "seller_zip_code_prefix",
         F.upper("seller_city").alias("seller_city"),
@@ -72,15 +90,14 @@ def stg_orders(orders: DataFrame, literal_case: bool = False, at=None) -> DataFr
     raw_status = F.col("order_status")
     delivered = parse_timestamp("order_delivered_customer_date")
     estimated = parse_timestamp("order_estimated_delivery_date")
-    status_for_test = raw_status if literal_case else F.upper(raw_status)
-    on_time = F.coalesce((status_for_test == F.lit("DELIVERED")) & (delivered <= estimated), F.lit(False))
-    return orders.where(F.col("order_id").isNotNull()).select(
+    on_time = delivered_on_time(raw_status if literal_case else F.upper(raw_status), delivered, estimated)
+    return require(orders, "order_id").select(
         "order_id",
         "customer_id",
         F.upper(raw_status).alias("order_status"),
         *[parse_timestamp(c).alias(c) for c in ORDER_TIMES],
         audit_time(at).alias("loaded_at"),
-        days_between(delivered, estimated).alias("days_late"),
+        days_late(delivered, estimated).alias("days_late"),
         on_time.alias("delivered_on_time"),
     )
 
@@ -93,9 +110,7 @@ def stg_order_items(items: DataFrame, at=None) -> DataFrame:
     """
     price = nan_to_null("price")
     freight = nan_to_null("freight_value")
-    return items.where(
-        F.col("order_id").isNotNull() & F.col("product_id").isNotNull() & F.col("seller_id").isNotNull()
-    ).select(
+    return require(items, "order_id", "product_id", "seller_id").select(
         "order_id",
         "order_item_id",
         "product_id",
@@ -104,8 +119,8 @@ def stg_order_items(items: DataFrame, at=None) -> DataFrame:
         price.alias("price"),
         freight.alias("freight_value"),
         audit_time(at).alias("loaded_at"),
-        (price + F.coalesce(freight, F.lit(0.0))).alias("total_item_cost"),
-        F.coalesce((price < 0) | (freight < 0), F.lit(False)).alias("has_invalid_values"),
+        total_item_cost(price, freight).alias("total_item_cost"),
+        has_invalid_values(price, freight).alias("has_invalid_values"),
     )
 
 
@@ -125,13 +140,9 @@ def stg_payments(payments: DataFrame, at=None) -> DataFrame:
 
 def stg_products(products: DataFrame, at=None) -> DataFrame:
     """Products with their volume in litres and a flag for incomplete data."""
-    volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm") / F.lit(1000.0)
-    incomplete = (
-        F.col("product_category_name").isNull()
-        | F.col("product_weight_g").isNull()
-        | F.col("product_length_cm").isNull()
-    )
-    return products.where(F.col("product_id").isNotNull()).select(
+    volume = product_volume_liters("product_length_cm", "product_height_cm", "product_width_cm")
+    incomplete = incomplete_info("product_category_name", "product_weight_g", "product_length_cm")
+    return require(products, "product_id").select(
         "product_id",
         "product_category_name",
         "product_name_lenght",
@@ -142,7 +153,7 @@ def stg_products(products: DataFrame, at=None) -> DataFrame:
         "product_height_cm",
         "product_width_cm",
         audit_time(at).alias("loaded_at"),
-        volume.cast("double").alias("product_volume_liters"),
+        volume.alias("product_volume_liters"),
         incomplete.alias("incomplete_info"),
     )
 
@@ -151,7 +162,7 @@ def stg_reviews(reviews: DataFrame, at=None) -> DataFrame:
     """Reviews with a sentiment label, whether the seller answered and how fast."""
     created = parse_timestamp("review_creation_date")
     answered = parse_timestamp("review_answer_timestamp")
-    return reviews.where(F.col("order_id").isNotNull() & F.col("review_score").isNotNull()).select(
+    return require(reviews, "order_id", "review_score").select(
         "review_id",
         "order_id",
         "review_score",
@@ -161,8 +172,8 @@ def stg_reviews(reviews: DataFrame, at=None) -> DataFrame:
         answered.alias("review_answer_timestamp"),
         audit_time(at).alias("loaded_at"),
         sentiment("review_score").alias("sentiment"),
-        answered.isNotNull().alias("seller_responded"),
-        whole_days(created, answered).alias("days_to_respond"),
+        seller_responded(answered).alias("seller_responded"),
+        days_to_respond(answered, created).alias("days_to_respond"),
     )
 
 

@@ -149,24 +149,29 @@ def profile_sources(
     stored_columns = spark.read.schema(columns.schema).json(f"{out}/columns")
     stored_dups = spark.read.schema(dups.schema).json(f"{out}/duplicates")
     nulls = stored_columns.select("table_name", "column_name", "null_percentage")
-    summary = profiling.quality_scores(nulls, stored_dups).select(
-        "table_name",
-        "rows",
-        "columns",
-        "avg_null_pct",
-        "duplicate_rows",
-        "quality_score",
-        profiling.quality_band("quality_score").alias("band"),
+    return write_profile(
+        spark,
+        profiling.profile_summary(nulls, stored_dups),
+        profiling.quality_issues(nulls, stored_dups),
+        skipped,
+        out,
+        stamp,
     )
+
+
+def write_profile(
+    spark: SparkSession, summary: DataFrame, issues: DataFrame, skipped: list[tuple[str, str]], out: str, generated_at
+) -> DataFrame:
+    """Save the per-table summary (tables in name order), the dataset score with its generation time,
+    the issues and the skipped tables under ``out`` as JSON; return the saved summary."""
     summary.orderBy("table_name").coalesce(1).write.mode("overwrite").json(f"{out}/tables")
     saved = spark.read.schema(summary.schema).json(f"{out}/tables")
-    dataset = profiling.dataset_score(saved).withColumn("generated_at", F.lit(stamp).cast("timestamp_ntz"))
-    issues = profiling.quality_issues(nulls, stored_dups).orderBy("table_name", "column_name")
+    dataset = profiling.dataset_score(saved).withColumn("generated_at", F.lit(generated_at).cast("timestamp_ntz"))
     skipped_df = spark.createDataFrame(skipped, "table_name string, reason string")
     run_concurrently(
         [
             lambda: dataset.coalesce(1).write.mode("overwrite").json(f"{out}/dataset"),
-            lambda: issues.coalesce(1).write.mode("overwrite").json(f"{out}/issues"),
+            lambda: issues.orderBy("table_name", "column_name").coalesce(1).write.mode("overwrite").json(f"{out}/issues"),
             lambda: skipped_df.coalesce(1).write.mode("overwrite").json(f"{out}/skipped"),
         ]
     )

@@ -96,8 +96,17 @@ def land_all(
             return (table, "failed", None, str(err).splitlines()[0][:500])
 
     results = run_concurrently([lambda t=t: land_one(t) for t in tables], workers)
+    load_manifest(spark, results, root, load_date).coalesce(1).write.mode("overwrite").json(
+        f"{root.rstrip('/')}/_manifests/load_date={load_date}"
+    )
+    return spark.createDataFrame(results, RESULT_SCHEMA)
+
+
+def load_manifest(spark: SparkSession, results: list[tuple], root: str, load_date: str) -> DataFrame:
+    """One row describing a landing run: date, time, destination, file counts and size of the successes."""
+    day = validate_load_date(load_date)
     landed = [date_folder(root, t, day) for t, status, _, _ in results if status == "uploaded"]
-    manifest = spark.createDataFrame(
+    return spark.createDataFrame(
         [
             (
                 load_date,
@@ -112,8 +121,6 @@ def land_all(
         "load_date string, load_time timestamp_ntz, destination string, total_files int, "
         "successful_uploads int, failed_uploads int, total_size_mb double",
     )
-    manifest.coalesce(1).write.mode("overwrite").json(f"{root.rstrip('/')}/_manifests/load_date={load_date}")
-    return spark.createDataFrame(results, RESULT_SCHEMA)
 
 
 def landed_dates(spark: SparkSession, root: str, table: str) -> list[dt.date]:
