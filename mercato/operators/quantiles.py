@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.workspace import shared_dir
+
 
 def exact_percentiles(
     values: DataFrame,
@@ -42,6 +44,7 @@ def exact_percentiles(
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     spark = values.sparkSession
+    shared_dir(spark)
     n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         counts.repartitionByRange(n_slices, *groups, "_v")

@@ -343,3 +343,23 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
         F.avg(F.when(located, lat)).alias("mean_lat"),
         F.avg(F.when(located, lng)).alias("mean_lng"),
     )
+
+
+def review_response_times(reviews: DataFrame) -> DataFrame:
+    """Per sentiment: reviews, answered reviews and share, and mean, exact median and longest days to answer."""
+    stats = reviews.groupBy("sentiment").agg(
+        F.count(F.lit(1)).cast("long").alias("reviews"),
+        count_if(F.col("seller_responded")).alias("answered_reviews"),
+        F.avg("days_to_respond").alias("avg_days_to_respond"),
+        F.max("days_to_respond").alias("max_days_to_respond"),
+    )
+    median = exact_percentiles(reviews.select("sentiment", "days_to_respond"), ["sentiment"], "days_to_respond", [0.5])
+    return stats.join(median.select("sentiment", F.col("value").alias("median_days_to_respond")), "sentiment", "left").select(
+        "sentiment",
+        "reviews",
+        "answered_reviews",
+        pct("answered_reviews", "reviews").alias("answered_pct"),
+        "avg_days_to_respond",
+        "median_days_to_respond",
+        "max_days_to_respond",
+    )

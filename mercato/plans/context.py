@@ -1,49 +1,21 @@
-"""Where jobs keep what they write, and lazy access to the staged models.
+"""Storing tables, and lazy access to the staged models of a source folder.
 
 Jobs that store tables (the warehouse, quarantine, typed copies, the landed
-raw zone) write below a shared folder that the cluster names in
-``spark.checkpoint.dir``.  That folder is read from the session; only a local
-session without it gets a fresh folder of its own.
+raw zone) write below the shared folder of :mod:`mercato.workspace`.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import enrich, staging
 from mercato.sources.tables import read_table
+from mercato.workspace import job_dir, run_concurrently, shared_dir
 
-
-def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
-
-    A local-mode session without ``spark.checkpoint.dir`` gets a fresh folder,
-    which is then also set as its checkpoint directory; on a cluster the
-    setting is required because a machine-local folder is not visible to
-    every executor.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="mercato-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a job below the shared folder."""
-    return f"{shared_dir(spark)}/mercato/{job}/{uuid.uuid4().hex}"
+__all__ = ["Models", "job_dir", "run_concurrently", "shared_dir", "write_counted", "write_table"]
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -62,20 +34,6 @@ def write_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     return stored, int(obs.get["rows"])
 
 
-def run_concurrently(tasks: Sequence[Callable[[], object]], workers: int = 4) -> list:
-    """Run independent Spark actions from up to ``workers`` threads; results in task order.
-
-    Each task submits its own Spark job; the scheduler runs them side by side,
-    which keeps executors busy when single tables are small.  An exception in a
-    task is raised here after all tasks have finished.
-    """
-    if workers <= 1 or len(tasks) <= 1:
-        return [task() for task in tasks]
-    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
-        futures = [pool.submit(task) for task in tasks]
-        return [f.result() for f in futures]
-
-
 class Models:
     """Lazily composed staged and enriched models over one source folder.
 

@@ -50,6 +50,11 @@ def source_tests_pass_rate(results: DataFrame) -> DataFrame:
     return checks.pass_rate(results, total_rules=len(source_rules()))
 
 
+def source_test_pass_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: rules passed, rules declared and the pass rate of the source test suite."""
+    return source_tests_pass_rate(source_tests_job(spark, source_dir))
+
+
 def column_null_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per column of every source: type, non-NULL and NULL counts and percentages."""
     return profiling.over_tables(profiling.null_profile, _tables(spark, source_dir))

@@ -122,3 +122,8 @@ def zip_centroids_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+
+
+def review_response_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often and how fast sellers answer reviews, per sentiment."""
+    return reports.review_response_times(Models(spark, source_dir).stg_reviews)

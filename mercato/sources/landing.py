@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.timeparse import parse_timestamp
-from mercato.plans.context import run_concurrently
+from mercato.workspace import run_concurrently
 from mercato.sources.schemas import SCHEMAS, SOURCE_TABLES, TIMESTAMP_COLUMNS
 from mercato.sources.tables import read_table
 
