@@ -2,11 +2,11 @@
 
 Inputs are staged or enriched tables.  Each mart aggregates its measures per key
 and left-joins them to its base table, so a key without activity keeps NULL
-measures (never filled after the final join).  Many-to-many joins of the
-original models (lines x reviews of the same order) are replaced by one
+measures (never filled after the final join).  Measures defined over a
+many-to-many join (lines x reviews of the same order) are computed from one
 additive summary row per order, weighted by the number of rows the expansion
-would have produced: same sums, counts and means, without materialising the
-product of the two sides.
+would produce: same sums, counts and means, without materialising the product
+of the two sides.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def customer_measures(orders: DataFrame, items: DataFrame, reviews: DataFrame, l
     Activity counts order rows; lifetime value and the mean line cost come from
     the orders' lines; ratings from the orders' reviews.  With
     ``literal_case=True`` the completed and canceled counts compare the
-    upper-cased status with lower-case words, as the original model does.
+    upper-cased status with lower-case words, so they stay 0 (literal letter-case mode).
     """
     status = F.col("order_status")
     if literal_case:
@@ -224,7 +224,7 @@ def seller_service(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> D
     """Per seller_id: delivery and rating over order x line x review rows.
 
     Each (order row, line) pair stands for ``max(1, reviews of the order)``
-    rows of the original three-way left join; orders without lines form no
+    rows of the order x line x review left join; orders without lines form no
     seller and lines of unknown orders drop out.
     """
     o = orders.select("order_id", "delivered_on_time", "days_late")

@@ -286,11 +286,31 @@ def convert_currency(fct: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def impute_coordinates(geolocation: DataFrame) -> DataFrame:
+def salted_lookup(big: DataFrame, small: DataFrame, keys: list[str], salts: int = 32) -> DataFrame:
+    """Left-join ``small`` (one row per key, key columns named ``_k0``, ``_k1``...) onto ``big``, spreading hot keys.
+
+    ``big`` rows get a deterministic salt 0..salts-1 from their row id and
+    ``small`` rows are repeated once per salt, so the rows of one hot key are
+    joined in ``salts`` tasks instead of one.  The result has ``big``'s
+    columns plus ``small``'s non-key columns.
+    """
+    salted_big = big.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    cond = F.col("_salt_b") == F.col("_salt")
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    joined = salted_big.withColumnRenamed("_salt", "_salt_b").join(salted_small, cond, "left")
+    return joined.drop("_salt_b", "_salt", *[f"_k{i}" for i in range(len(keys))])
+
+
+def impute_coordinates(geolocation: DataFrame, salts: int = 32) -> DataFrame:
     """Fill missing coordinates with the mean of the same (state, city); flag filled rows.
 
     The means are one grouped aggregate (partial aggregation keeps a hot
-    city's rows from meeting in one task) joined back on the group key.
+    city's rows from meeting in one task).  They are joined back with a salted
+    lookup, because the aggregate is already partitioned by the group and so
+    offers adaptive execution no shuffle to split when one city holds a large
+    share of the rows.
     """
     keys = ["geolocation_state", "geolocation_city"]
     geo = geolocation.select(
@@ -302,11 +322,10 @@ def impute_coordinates(geolocation: DataFrame) -> DataFrame:
     )
     means = geo.groupBy(*keys).agg(
         F.avg("geolocation_lat").alias("_lat"), F.avg("geolocation_lng").alias("_lng")
-    ).select(F.col(keys[0]).alias("_state"), F.col(keys[1]).alias("_city"), "_lat", "_lng")
-    cond = F.col(keys[0]).eqNullSafe(F.col("_state")) & F.col(keys[1]).eqNullSafe(F.col("_city"))
+    ).select(F.col(keys[0]).alias("_k0"), F.col(keys[1]).alias("_k1"), "_lat", "_lng")
     lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
     filled = (lat.isNull() & F.col("_lat").isNotNull()) | (lng.isNull() & F.col("_lng").isNotNull())
-    return geo.join(means, cond, "left").select(
+    return salted_lookup(geo, means, keys, salts).select(
         "geolocation_zip_code_prefix",
         F.coalesce(lat, F.col("_lat")).alias("geolocation_lat"),
         F.coalesce(lng, F.col("_lng")).alias("geolocation_lng"),

@@ -5,9 +5,9 @@ rows that lack their key, parses timestamp text, turns NaN into NULL and adds a
 few derived columns.  Every model is a single ``where`` + ``select``, so Spark
 runs it as one narrow, code-generated stage with no shuffle.
 
-``literal_case=True`` reproduces the letter-case behaviour of the original SQL
-models exactly (region looked up from the raw state, on-time test on the raw
-status); the default compares case-insensitively.
+``literal_case=True`` compares letter case literally, for parity checks:
+region looked up from the raw state, on-time test on the raw status against
+'DELIVERED'.  The default compares case-insensitively.
 """
 
 from __future__ import annotations

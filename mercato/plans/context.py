@@ -39,7 +39,7 @@ class Models:
 
     Each property builds its DataFrame once per instance (a plan, not a cache),
     so a job composes only the models it uses.  ``literal_case`` selects the
-    letter-case behaviour of the original SQL models.
+    literal letter-case comparisons (raw status and state against upper-case codes).
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, literal_case: bool = False, at=None):

@@ -28,7 +28,7 @@ def stg_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stg_customers_as_written_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers with region from the raw state, as the original model is written."""
+    """Customers with region looked up from the raw state (literal letter-case mode)."""
     return Models(spark, source_dir, literal_case=True).stg_customers
 
 
@@ -38,7 +38,7 @@ def stg_sellers_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stg_sellers_as_written_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sellers with region from the raw state, as the original model is written."""
+    """Sellers with region looked up from the raw state (literal letter-case mode)."""
     return Models(spark, source_dir, literal_case=True).stg_sellers
 
 
@@ -48,7 +48,7 @@ def stg_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stg_orders_as_written_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders with the on-time test on the raw status, as the original model is written."""
+    """Orders with the on-time test on the raw status (literal letter-case mode)."""
     return Models(spark, source_dir, literal_case=True).stg_orders
 
 
@@ -121,7 +121,7 @@ def dim_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customers_as_written_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer dimension with the letter-case behaviour of the original models."""
+    """Customer dimension in literal letter-case mode, for parity checks."""
     return dim_customers_frame(Models(spark, source_dir, literal_case=True))
 
 
@@ -136,5 +136,5 @@ def dim_sellers_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_sellers_as_written_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Seller dimension with the letter-case behaviour of the original models."""
+    """Seller dimension in literal letter-case mode, for parity checks."""
     return dim_sellers_frame(Models(spark, source_dir, literal_case=True))
