@@ -22,9 +22,9 @@ from mercato.functions.classify import (
     sales_category,
     seller_tier,
 )
-from mercato.functions.numeric import cents_to_money, count_if, money_sum, pct, round2, safe_ratio
+from mercato.functions.numeric import cents, cents_to_money, count_if, money_sum, pct, round2, safe_ratio
 from mercato.operators.staging import audit_time
-from mercato.operators.summaries import basket_summary, line_cost_stats, money_mean, review_stats, review_summary
+from mercato.operators.summaries import basket_summary, line_cost_stats, review_stats, review_summary
 
 
 def fct_orders(orders_enhanced: DataFrame, items: DataFrame, reviews: DataFrame, at=None) -> DataFrame:
@@ -155,22 +155,34 @@ def dim_customers(
 
 
 def product_measures(items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per product_id: sales over its lines and ratings over its lines' order reviews."""
-    lines = items.select("product_id", "order_id", "price", "total_item_cost").join(
-        review_stats(reviews), "order_id", "left"
+    """Per product_id: sales over its lines and ratings over its lines' order reviews.
+
+    Lines are first reduced to one row per (product, order), map-side, so a
+    product's distinct orders are a plain count and an order with many lines
+    of one product meets its review summary once.
+    """
+    per_order = items.groupBy("product_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(cents("price")).alias("_price_c"),
+        F.count("price").alias("_price_n"),
+        F.min("price").alias("_min"),
+        F.max("price").alias("_max"),
+        F.sum(cents("total_item_cost")).alias("_cost_c"),
     )
-    return lines.groupBy("product_id").agg(
-        F.count_distinct("order_id").cast("long").alias("total_orders"),
-        F.count(F.lit(1)).cast("long").alias("total_items_sold"),
-        money_sum("price").alias("total_revenue"),
-        round2(money_mean("price")).alias("avg_price"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        money_sum("total_item_cost").alias("total_cost_value"),
-        F.coalesce(F.sum("review_ids"), F.lit(0)).cast("long").alias("total_reviews"),
-        round2(safe_ratio(F.sum("score_sum"), F.sum("score_n"))).alias("avg_rating"),
-        F.coalesce(F.sum("positive"), F.lit(0)).cast("long").alias("positive_reviews"),
-        F.coalesce(F.sum("negative"), F.lit(0)).cast("long").alias("negative_reviews"),
+    rows = per_order.join(review_stats(reviews), "order_id", "left")
+    lines = F.col("_lines")
+    return rows.groupBy("product_id").agg(
+        F.count(F.lit(1)).cast("long").alias("total_orders"),
+        F.sum(lines).cast("long").alias("total_items_sold"),
+        cents_to_money(F.sum("_price_c")).alias("total_revenue"),
+        round2(safe_ratio(cents_to_money(F.sum("_price_c")), F.sum("_price_n"))).alias("avg_price"),
+        F.min("_min").alias("min_price"),
+        F.max("_max").alias("max_price"),
+        cents_to_money(F.sum("_cost_c")).alias("total_cost_value"),
+        F.coalesce(F.sum(F.col("review_ids") * lines), F.lit(0)).cast("long").alias("total_reviews"),
+        round2(safe_ratio(F.sum(F.col("score_sum") * lines), F.sum(F.col("score_n") * lines))).alias("avg_rating"),
+        F.coalesce(F.sum(F.col("positive") * lines), F.lit(0)).cast("long").alias("positive_reviews"),
+        F.coalesce(F.sum(F.col("negative") * lines), F.lit(0)).cast("long").alias("negative_reviews"),
     )
 
 
@@ -203,43 +215,52 @@ def dim_products(products: DataFrame, items: DataFrame, reviews: DataFrame, at=N
 
 
 def seller_range_and_sales(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per seller_id: product range (distinct products, categories, mean photos) and sales."""
-    prod = products.select("product_id", "product_category_name", "product_photos_qty")
-    lines = items.select("seller_id", "product_id", "order_id", "price", "total_item_cost").join(
-        prod, "product_id", "left"
+    """Per seller_id: product range (distinct products, categories, mean photos per line) and sales.
+
+    Lines are first reduced to one row per (seller, product, order), map-side.
+    """
+    per = items.groupBy("seller_id", "product_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(cents("price")).alias("_price_c"),
+        F.count("price").alias("_price_n"),
+        F.sum(cents("total_item_cost")).alias("_cost_c"),
     )
-    return lines.groupBy("seller_id").agg(
+    prod = products.select("product_id", "product_category_name", "product_photos_qty")
+    rows = per.join(prod, "product_id", "left")
+    photos, lines = F.col("product_photos_qty"), F.col("_lines")
+    return rows.groupBy("seller_id").agg(
         F.count_distinct("product_id").cast("long").alias("product_count"),
         F.count_distinct("product_category_name").cast("long").alias("category_count"),
-        round2(F.avg("product_photos_qty")).alias("avg_photos_per_product"),
+        round2(safe_ratio(F.sum(photos * lines), F.sum(F.when(photos.isNotNull(), lines)))).alias("avg_photos_per_product"),
         F.count_distinct("order_id").cast("long").alias("total_orders"),
-        F.count(F.lit(1)).cast("long").alias("total_items_sold"),
-        money_sum("price").alias("total_revenue"),
-        round2(money_mean("price")).alias("avg_item_price"),
-        money_sum("total_item_cost").alias("total_gross_cost"),
+        F.sum(lines).cast("long").alias("total_items_sold"),
+        cents_to_money(F.sum("_price_c")).alias("total_revenue"),
+        round2(safe_ratio(cents_to_money(F.sum("_price_c")), F.sum("_price_n"))).alias("avg_item_price"),
+        cents_to_money(F.sum("_cost_c")).alias("total_gross_cost"),
     )
 
 
 def seller_service(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller_id: delivery and rating over order x line x review rows.
 
-    Each (order row, line) pair stands for ``max(1, reviews of the order)``
-    rows of the order x line x review left join; orders without lines form no
-    seller and lines of unknown orders drop out.
+    Lines are counted per (order, seller) first; each (order row, seller)
+    pair then stands for ``lines * max(1, reviews of the order)`` rows of the
+    order x line x review left join.  Orders without lines form no seller and
+    lines of unknown orders drop out.
     """
     o = orders.select("order_id", "delivered_on_time", "days_late")
-    lines = items.select("order_id", "seller_id")
+    lines = items.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("_lines"))
     rows = o.join(review_stats(reviews), "order_id", "left").join(lines, "order_id", "inner")
-    weight = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1))
+    weight = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1)) * F.col("_lines")
     late_weight = F.when(F.col("days_late").isNotNull(), weight)
     return rows.groupBy("seller_id").agg(
         F.sum(weight).cast("long").alias("total_items_reviewed"),
         F.sum(F.when(F.col("delivered_on_time"), weight).otherwise(F.lit(0))).cast("long").alias("on_time_items"),
         F.sum(F.col("days_late") * weight).alias("_late_sum"),
         F.sum(late_weight).alias("_late_n"),
-        F.sum("score_sum").alias("_score_sum"),
-        F.sum("score_n").alias("_score_n"),
-        F.coalesce(F.sum("positive"), F.lit(0)).cast("long").alias("positive_reviews"),
+        F.sum(F.col("score_sum") * F.col("_lines")).alias("_score_sum"),
+        F.sum(F.col("score_n") * F.col("_lines")).alias("_score_n"),
+        F.coalesce(F.sum(F.col("positive") * F.col("_lines")), F.lit(0)).cast("long").alias("positive_reviews"),
     ).select(
         "seller_id",
         "total_items_reviewed",
