@@ -8,14 +8,17 @@ and ranked with per-slice running counts plus the offsets of the slices before
 it.  Only the per-slice totals (slices x groups rows) and the wanted positions
 (groups x probabilities rows) are broadcast; both have a known bound.
 
-The slice boundaries are pinned by a reliable checkpoint to the session's
-checkpoint directory, so a lost executor recomputes the same slices.
+The reduced rows are kept (memory and disk) while the range boundaries are
+sampled and the slices are written, so they are computed once; the slices are
+then pinned by a reliable checkpoint to the session's checkpoint directory, so
+a lost executor recomputes the same slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,11 +49,13 @@ def exact_percentiles(
     spark = values.sparkSession
     shared_dir(spark)
     n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
         counts.repartitionByRange(n_slices, *groups, "_v")
         .withColumn("_slice", F.spark_partition_id())
         .checkpoint(eager=True)
     )
+    counts.unpersist()
     slice_totals = ranged.groupBy("_slice", *groups).agg(F.sum("_n").alias("_sn"))
     by_group = Window.partitionBy(*groups)
     offsets = slice_totals.select(
