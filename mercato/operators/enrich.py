@@ -5,7 +5,10 @@ so they keep one row per staged row.  No join strategy is forced: adaptive
 query execution turns a join into a broadcast when the measured size of a side
 is below ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and otherwise keeps
 the sort-merge join, splitting skewed partitions (one seller may hold a large
-share of all lines) with its skew-join handling.
+share of all lines) with its skew-join handling.  The per-order payment
+summary is already partitioned by order, so it is joined with
+:func:`mercato.operators.joins.hot_key_join`, which isolates orders whose rows
+repeat very often.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.measures import days_to_delivery
+from mercato.operators.joins import hot_key_join
 from mercato.operators.summaries import payment_summary
 
 ENHANCED_ORDER_COLUMNS = (
@@ -47,7 +51,7 @@ def int_orders_enhanced(orders: DataFrame, customers: DataFrame, payments: DataF
     payment totals.
     """
     cust = customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state", "region")
-    joined = orders.join(cust, "customer_id", "left").join(payment_summary(payments), "order_id", "left")
+    joined = hot_key_join(orders.join(cust, "customer_id", "left"), payment_summary(payments), "order_id", probe=orders)
     return joined.withColumn(
         "days_to_delivery", days_to_delivery("order_delivered_customer_date", "order_purchase_timestamp")
     ).select(*ENHANCED_ORDER_COLUMNS)

@@ -1,0 +1,55 @@
+"""Joining a large table to a per-key summary when a few keys may hold much of the large side.
+
+Adaptive execution splits a skewed sort-merge join only when both sides arrive
+through a shuffle; a summary that is already partitioned by the key (the output
+of ``groupBy(key)``) offers no shuffle to split.  :func:`hot_key_join` handles
+that case itself: a sample of the large side names the hot keys (at most
+``max_hot`` of them, a bound fixed in advance), rows of those keys join the
+matching summary rows by broadcast, and all other rows take the ordinary
+shuffle join.  Every row goes through exactly one of the two paths: the key
+list is pinned by a reliable checkpoint, so all branches, and any recomputation
+after a lost executor, see the same list.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mercato.workspace import shared_dir
+
+
+def hot_keys(big: DataFrame, key: str, fraction: float = 0.01, min_rows: int = 10000, max_hot: int = 1000) -> DataFrame:
+    """Keys with at least ``min_rows`` rows in a ``fraction`` sample of ``big``, most frequent first, at most ``max_hot``.
+
+    The list is checkpointed, so it is computed once and stays fixed.
+    """
+    shared_dir(big.sparkSession)
+    sampled = big.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=17)
+    counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
+    return counts.orderBy(F.col("_n").desc(), F.col(key)).limit(max_hot).select(key).checkpoint(eager=True)
+
+
+def hot_key_join(
+    big: DataFrame,
+    summary: DataFrame,
+    key: str,
+    how: str = "left",
+    fraction: float = 0.01,
+    min_rows: int = 10000,
+    max_hot: int = 1000,
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """``big.join(summary, key, how)`` for a ``summary`` with at most one row per key, robust to hot keys.
+
+    ``how`` is 'left' or 'inner'.  The hot keys are sampled from ``probe``
+    (default ``big``): any cheaper table whose rows map one to one onto
+    ``big``'s, such as the staged table ``big`` was enriched from.  The
+    hot-key list has at most ``max_hot`` rows and so does the part of
+    ``summary`` that is broadcast with it.
+    """
+    hot = F.broadcast(hot_keys(big if probe is None else probe, key, fraction, min_rows, max_hot))
+    cold_rows = big.join(hot, key, "left_anti").join(summary, key, how)
+    hot_summary = F.broadcast(summary.join(hot, key, "left_semi"))
+    hot_rows = big.join(hot, key, "left_semi").join(hot_summary, key, how)
+    return cold_rows.unionByName(hot_rows)

@@ -6,7 +6,9 @@ measures (never filled after the final join).  Measures defined over a
 many-to-many join (lines x reviews of the same order) are computed from one
 additive summary row per order, weighted by the number of rows the expansion
 would produce: same sums, counts and means, without materialising the product
-of the two sides.
+of the two sides.  Order rows meet their per-order summaries through
+:func:`mercato.operators.joins.hot_key_join`, so an order whose rows repeat
+very often is joined by broadcast instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -23,19 +25,23 @@ from mercato.functions.classify import (
     seller_tier,
 )
 from mercato.functions.numeric import cents, cents_to_money, count_if, money_sum, pct, round2, safe_ratio
+from mercato.operators.joins import hot_key_join
 from mercato.operators.staging import audit_time
 from mercato.operators.summaries import basket_summary, line_cost_stats, review_stats, review_summary
 
 
-def fct_orders(orders_enhanced: DataFrame, items: DataFrame, reviews: DataFrame, at=None) -> DataFrame:
+def fct_orders(
+    orders_enhanced: DataFrame, items: DataFrame, reviews: DataFrame, at=None, orders: DataFrame | None = None
+) -> DataFrame:
     """Order fact: one row per enhanced order with basket and review measures.
 
     ``orders_enhanced`` is ``int_orders_enhanced``; ``items`` holds the order
     lines (``int_order_items_enriched`` or ``stg_order_items``); ``reviews`` is
-    ``stg_reviews``.
+    ``stg_reviews``.  ``orders`` (optional, ``stg_orders``) is the cheaper
+    table the enhanced rows come from, sampled for hot orders instead.
     """
-    o = orders_enhanced
-    joined = o.join(basket_summary(items), "order_id", "left").join(review_summary(reviews), "order_id", "left")
+    per_order = basket_summary(items).join(review_summary(reviews), "order_id", "full")
+    joined = hot_key_join(orders_enhanced, per_order, "order_id", probe=orders)
     return joined.select(
         "order_id",
         "customer_id",
@@ -83,7 +89,8 @@ def customer_measures(orders: DataFrame, items: DataFrame, reviews: DataFrame, l
     else:
         completed, canceled = status == "DELIVERED", status.isin("CANCELED", "UNAVAILABLE")
     base = orders.select("order_id", "customer_id", "order_status", "delivered_on_time", "order_purchase_timestamp")
-    rows = base.join(line_cost_stats(items), "order_id", "left").join(review_stats(reviews), "order_id", "left")
+    per_order = line_cost_stats(items).join(review_stats(reviews), "order_id", "full")
+    rows = hot_key_join(base, per_order, "order_id")
     return rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("total_orders"),
         count_if(F.col("delivered_on_time")).alias("on_time_orders"),
@@ -250,7 +257,7 @@ def seller_service(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> D
     """
     o = orders.select("order_id", "delivered_on_time", "days_late")
     lines = items.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("_lines"))
-    rows = o.join(review_stats(reviews), "order_id", "left").join(lines, "order_id", "inner")
+    rows = hot_key_join(o, review_stats(reviews), "order_id").join(lines, "order_id", "inner")
     weight = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1)) * F.col("_lines")
     late_weight = F.when(F.col("days_late").isNotNull(), weight)
     return rows.groupBy("seller_id").agg(

@@ -90,7 +90,7 @@ def order_value_on_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_orders_frame(m: Models) -> DataFrame:
     """The order fact as a plan over the staged models of ``m``."""
-    return marts.fct_orders(m.int_orders_enhanced, m.stg_order_items, m.stg_reviews, at=m.at)
+    return marts.fct_orders(m.int_orders_enhanced, m.stg_order_items, m.stg_reviews, at=m.at, orders=m.stg_orders)
 
 
 def dim_customers_frame(m: Models) -> DataFrame:

@@ -1,0 +1,27 @@
+"""The hot-key join returns exactly the plain join, whether or not keys are hot."""
+
+import pytest
+
+from mercato.operators.joins import hot_key_join, hot_keys
+
+
+def rows(df):
+    return sorted((tuple(r) for r in df.select(sorted(df.columns)).collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("min_rows", [3, 10**6])
+def test_matches_plain_join(spark, how, min_rows):
+    # Made-up rows: key "h" holds a third of the big side, "x" has no summary row, one key is NULL.
+    big = spark.createDataFrame(
+        [("h", i) for i in range(60)] + [(f"k{i % 40}", i) for i in range(120)] + [("x", 1), (None, 2)],
+        "k string, v bigint",
+    )
+    summary = spark.createDataFrame([("h", 10.0)] + [(f"k{i}", float(i)) for i in range(40)], "k string, s double")
+    got = hot_key_join(big, summary, "k", how, fraction=1.0, min_rows=min_rows)
+    assert rows(got) == rows(big.join(summary, "k", how))
+
+
+def test_hot_key_list_is_bounded_and_ordered(spark):
+    big = spark.createDataFrame([("a",)] * 50 + [("b",)] * 30 + [("c",)] * 5, "k string")
+    assert [r.k for r in hot_keys(big, "k", fraction=1.0, min_rows=5, max_hot=2).collect()] == ["a", "b"]
