@@ -176,7 +176,7 @@ def product_measures(items: DataFrame, reviews: DataFrame) -> DataFrame:
         F.max("price").alias("_max"),
         F.sum(cents("total_item_cost")).alias("_cost_c"),
     )
-    rows = per_order.join(review_stats(reviews), "order_id", "left")
+    rows = hot_key_join(per_order, review_stats(reviews), "order_id", probe=items)
     lines = F.col("_lines")
     return rows.groupBy("product_id").agg(
         F.count(F.lit(1)).cast("long").alias("total_orders"),
