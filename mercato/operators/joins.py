@@ -3,31 +3,37 @@
 Adaptive execution splits a skewed sort-merge join only when both sides arrive
 through a shuffle; a summary that is already partitioned by the key (the output
 of ``groupBy(key)``) offers no shuffle to split.  :func:`hot_key_join` handles
-that case itself: a sample of the large side names the hot keys (at most
-``max_hot`` of them, a bound fixed in advance), rows of those keys join the
-matching summary rows by broadcast, and all other rows take the ordinary
-shuffle join.  Every row goes through exactly one of the two paths: the key
-list is pinned by a reliable checkpoint, so all branches, and any recomputation
-after a lost executor, see the same list.
+that case itself.  A sample of the large side names the hot keys, at most
+``max_hot`` of them, a bound fixed in advance, so the list is taken to the
+driver once and stays fixed for every later use and recomputation.  When keys
+are hot, their rows are salted and the matching summary rows repeated once per
+salt, so one shuffle join spreads every hot key over many tasks; each input is
+still read once.  Without hot keys the join is the plain one.
 """
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.workspace import shared_dir
+_KNOWN: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
-def hot_keys(big: DataFrame, key: str, fraction: float = 0.01, min_rows: int = 10000, max_hot: int = 1000) -> DataFrame:
+def hot_keys(big: DataFrame, key: str, fraction: float = 0.01, min_rows: int = 10000, max_hot: int = 1000) -> list:
     """Keys with at least ``min_rows`` rows in a ``fraction`` sample of ``big``, most frequent first, at most ``max_hot``.
 
-    The list is checkpointed, so it is computed once and stays fixed.
+    Asking again for the same DataFrame and settings returns the same list.
     """
-    shared_dir(big.sparkSession)
-    sampled = big.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=17)
-    counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-    return counts.orderBy(F.col("_n").desc(), F.col(key)).limit(max_hot).select(key).checkpoint(eager=True)
+    settings = (key, fraction, min_rows, max_hot)
+    known = _KNOWN.setdefault(big, {})
+    if settings not in known:
+        sampled = big.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=17)
+        counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
+        top = counts.orderBy(F.col("_n").desc(), F.col(key)).limit(max_hot)
+        known[settings] = [r[0] for r in top.collect()]
+    return known[settings]
 
 
 def hot_key_join(
@@ -39,17 +45,26 @@ def hot_key_join(
     min_rows: int = 10000,
     max_hot: int = 1000,
     probe: DataFrame | None = None,
+    salts: int = 64,
 ) -> DataFrame:
     """``big.join(summary, key, how)`` for a ``summary`` with at most one row per key, robust to hot keys.
 
     ``how`` is 'left' or 'inner'.  The hot keys are sampled from ``probe``
-    (default ``big``): any cheaper table whose rows map one to one onto
-    ``big``'s, such as the staged table ``big`` was enriched from.  The
-    hot-key list has at most ``max_hot`` rows and so does the part of
-    ``summary`` that is broadcast with it.
+    (default ``big``): any cheaper table with the same key values, such as the
+    staged table ``big`` was enriched from.  Rows of ``big`` with a hot key get
+    a salt 0..salts-1 from their row id, all other rows salt 0; summary rows of
+    hot keys are repeated once per salt, the rest once.  One shuffle join on
+    (key, salt) then spreads each hot key over ``salts`` tasks.  The summary
+    grows by at most ``max_hot * (salts - 1)`` rows.
     """
-    hot = F.broadcast(hot_keys(big if probe is None else probe, key, fraction, min_rows, max_hot))
-    cold_rows = big.join(hot, key, "left_anti").join(summary, key, how)
-    hot_summary = F.broadcast(summary.join(hot, key, "left_semi"))
-    hot_rows = big.join(hot, key, "left_semi").join(hot_summary, key, how)
-    return cold_rows.unionByName(hot_rows)
+    keys = hot_keys(big if probe is None else probe, key, fraction, min_rows, max_hot)
+    if not keys:
+        return big.join(summary, key, how)
+    is_hot = F.col(key).isin(keys)
+    zero, last = F.lit(0).cast("long"), F.lit(salts - 1).cast("long")
+    salted_big = big.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(zero)
+    )
+    spread = F.when(is_hot, F.sequence(zero, last)).otherwise(F.array(zero))
+    salted_summary = summary.select(*[F.col(c) for c in summary.columns], F.explode(spread).alias("_salt"))
+    return salted_big.join(salted_summary, [key, "_salt"], how).drop("_salt")

@@ -24,4 +24,4 @@ def test_matches_plain_join(spark, how, min_rows):
 
 def test_hot_key_list_is_bounded_and_ordered(spark):
     big = spark.createDataFrame([("a",)] * 50 + [("b",)] * 30 + [("c",)] * 5, "k string")
-    assert [r.k for r in hot_keys(big, "k", fraction=1.0, min_rows=5, max_hot=2).collect()] == ["a", "b"]
+    assert hot_keys(big, "k", fraction=1.0, min_rows=5, max_hot=2) == ["a", "b"]
