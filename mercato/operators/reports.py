@@ -19,6 +19,7 @@ from mercato.functions.timeparse import date_key, days_between
 from mercato.operators.joins import hot_key_join
 from mercato.operators.quantiles import exact_percentiles
 from mercato.operators.summaries import review_stats
+from mercato.workspace import shared_dir
 
 
 def person_orders(fct: DataFrame) -> DataFrame:
@@ -38,20 +39,34 @@ def person_orders(fct: DataFrame) -> DataFrame:
 
 
 def person_lifetime_value(fct: DataFrame) -> DataFrame:
-    """Per person: accounts, distinct orders, exact lifetime value, first and last purchase, segment."""
-    persons = person_orders(fct).groupBy("customer_unique_id").agg(
-        F.count(F.lit(1)).cast("long").alias("orders"),
-        money_sum("order_value").alias("lifetime_value"),
-        F.min("first_purchase").alias("first_purchase"),
-        F.max("last_purchase").alias("last_purchase"),
+    """Per person: accounts, distinct orders, exact lifetime value, first and last purchase, segment.
+
+    One pass over the fact with two grouping sets, (person, order) and
+    (person, account), collapses repeated order rows and counts accounts; a
+    second aggregate per person combines them.
+    """
+    uid = "customer_unique_id"
+    sets = (
+        fct.where(F.col(uid).isNotNull())
+        .groupingSets([[uid, "order_id"], [uid, "customer_id"]], uid, "order_id", "customer_id")
+        .agg(
+            F.max("total_order_value").alias("order_value"),
+            F.min("order_purchase_timestamp").alias("first_purchase"),
+            F.max("order_purchase_timestamp").alias("last_purchase"),
+            F.grouping_id().alias("_set"),
+        )
     )
-    accounts = (
-        fct.where(F.col("customer_unique_id").isNotNull())
-        .groupBy("customer_unique_id")
-        .agg(F.count_distinct("customer_id").cast("long").alias("accounts"))
+    per_order = F.col("_set") == 1
+    per_account = (F.col("_set") == 2) & F.col("customer_id").isNotNull()
+    persons = sets.groupBy(uid).agg(
+        count_if(per_account).alias("accounts"),
+        count_if(per_order).alias("orders"),
+        (F.sum(F.when(per_order, cents("order_value"))).cast("double") / 100.0).alias("lifetime_value"),
+        F.min(F.when(per_order, F.col("first_purchase"))).alias("first_purchase"),
+        F.max(F.when(per_order, F.col("last_purchase"))).alias("last_purchase"),
     )
-    return accounts.join(persons, "customer_unique_id").select(
-        "customer_unique_id",
+    return persons.select(
+        uid,
         "accounts",
         "orders",
         "lifetime_value",
@@ -75,12 +90,19 @@ def rfm_segments(fct: DataFrame, as_of: dt.date = dt.date(2018, 10, 18)) -> Data
 
     Cut points p20..p80 are exact percentiles over all persons (linear
     interpolation), computed without gathering the persons into one task; the
-    twelve cut values are then applied as literals.
+    twelve cut values are then applied as literals.  The per-person table is
+    checkpointed once, so the fact is not computed again for the scoring.
     """
-    persons = person_orders(fct).groupBy("customer_unique_id").agg(
-        F.datediff(F.lit(as_of), F.to_date(F.max("last_purchase"))).cast("long").alias("recency_days"),
-        F.count(F.lit(1)).cast("long").alias("frequency"),
-        (F.sum(F.coalesce(cents("order_value"), F.lit(0))).cast("double") / 100.0).alias("monetary"),
+    shared_dir(fct.sparkSession)
+    persons = (
+        person_orders(fct)
+        .groupBy("customer_unique_id")
+        .agg(
+            F.datediff(F.lit(as_of), F.to_date(F.max("last_purchase"))).cast("long").alias("recency_days"),
+            F.count(F.lit(1)).cast("long").alias("frequency"),
+            (F.sum(F.coalesce(cents("order_value"), F.lit(0))).cast("double") / 100.0).alias("monetary"),
+        )
+        .checkpoint(eager=True)
     )
     measures = ("recency_days", "frequency", "monetary")
     long = persons.select(
