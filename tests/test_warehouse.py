@@ -66,3 +66,18 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     plan = dim_products_frame(Models(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     item_scan = [line for line in plan.splitlines() if "order_items" in line and "ReadSchema" in line]
     assert item_scan and all("shipping_limit_date" not in line for line in item_scan)
+
+
+def test_rerun_gives_the_same_tables(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="mercato-wh-")
+    names = ["stg_orders", "int_orders_enhanced", "fct_orders", "dim_sellers"]
+    warehouse.build_warehouse(spark, sf0001, out)
+
+    def contents(name):
+        df = spark.read.parquet(os.path.join(out, name))
+        cols = [c for c in df.columns if c not in ("loaded_at", "updated_at")]
+        return sorted(tuple(r) for r in df.select(cols).fillna("~").fillna(-1).collect())
+
+    first = {n: contents(n) for n in names}
+    warehouse.build_warehouse(spark, sf0001, out)
+    assert {n: contents(n) for n in names} == first
