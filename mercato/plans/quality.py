@@ -140,9 +140,10 @@ def profile_sources(
     stamp = generated_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
     keys = ["table_name", "column_name"]
-    columns = profiling.over_tables(profiling.column_profile, readable).join(
-        profiling.numeric_profile(readable), keys, "left"
-    )
+    columns = profiling.over_tables(profiling.column_profile, readable)
+    numeric = profiling.numeric_profile(readable)
+    if numeric is not None:
+        columns = columns.join(numeric, keys, "left")
     dups = profiling.over_tables(profiling.duplicate_profile, readable)
     run_concurrently(
         [

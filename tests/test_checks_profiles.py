@@ -101,3 +101,17 @@ def test_approximate_profiles_stay_within_bounds(spark):
     for p, v in [(0.25, q.approx_p25), (0.5, q.approx_median), (0.75, q.approx_p75)]:
         rank = v + 1
         assert abs(rank - -(-p * n // 1)) <= 0.01 * n + 1
+
+
+def test_profile_skips_unreadable_tables_and_fails_only_when_none_read(spark, sf0001, tmp_path):
+    from mercato.plans.quality import profile_sources
+
+    out = str(tmp_path / "profile")
+    summary = profile_sources(spark, sf0001, out, tables=["sellers", "no_such_table"]).collect()
+    assert [r.table_name for r in summary] == ["sellers"]
+    skipped = spark.read.json(f"{out}/skipped").collect()
+    assert [r.table_name for r in skipped] == ["no_such_table"]
+    dataset = spark.read.json(f"{out}/dataset").first()
+    assert dataset.total_tables == 1 and dataset.generated_at
+    with pytest.raises(RuntimeError):
+        profile_sources(spark, sf0001, str(tmp_path / "none"), tables=["no_such_table"])
