@@ -290,9 +290,9 @@ def approx_numeric_profile(df: DataFrame, table: str, accuracy: int = 10000) ->
 
 
 def over_tables(profile, tables: Mapping[str, DataFrame], **kwargs) -> DataFrame:
-    """Apply a per-table profile to several tables and stack the results."""
-    frames = [profile(df, name, **kwargs) for name, df in tables.items()]
-    return _union(f for f in frames if f is not None)
+    """Apply a per-table profile to several tables and stack the results; None when no table has a result."""
+    frames = [f for f in (profile(df, name, **kwargs) for name, df in tables.items()) if f is not None]
+    return _union(frames) if frames else None
 
 
 def quality_scores(nulls: DataFrame, duplicates: DataFrame) -> DataFrame:

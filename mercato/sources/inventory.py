@@ -44,14 +44,16 @@ def source_inventory(
 ) -> DataFrame:
     """Per expected table: status ('ok', 'missing', 'error'), rows, columns and size in MiB.
 
-    rows, columns and size are NULL unless the table is 'ok'.  With ``out``,
+    rows, columns and size are NULL unless the table is 'ok'.  A folder that
+    cannot be listed makes every table 'missing'.  With ``out``,
     the inventory and its totals over the 'ok' tables are saved there as JSON.
     """
     expected = list(expected)
-    sizes = {
-        r.table_name: int(r.bytes)
-        for r in stored_files(spark, folder).groupBy("table_name").agg(F.sum("bytes").alias("bytes")).collect()
-    }
+    try:
+        listing = stored_files(spark, folder).groupBy("table_name").agg(F.sum("bytes").alias("bytes")).collect()
+    except Exception:
+        listing = []
+    sizes = {r.table_name: int(r.bytes) for r in listing}
     rows = []
     for name in expected:
         if name not in sizes:

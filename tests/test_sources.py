@@ -127,3 +127,8 @@ def test_typed_copy_counts_failures(spark, folder):
     assert report["price"][2:] == (3, 1, 1)
     back = spark.read.parquet(os.path.join(folder, "items"))
     assert back.where(F.col("price").isNull()).count() == 2
+
+
+def test_inventory_of_a_missing_folder(spark, folder):
+    rows = inventory.source_inventory(spark, os.path.join(folder, "absent"), ["sellers"]).collect()
+    assert [(r.table_name, r.status) for r in rows] == [("sellers", "missing")]
