@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes of timestamp text that the extracts may legally contain.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,7 +39,7 @@ def days_between(later: Column | str, earlier: Column | str) -> Column:
 
 def whole_days(start: Column | str, end: Column | str) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, truncated towards zero (bigint)."""
-    return F.timestamp_diff("DAY", _col(start), _col(end)).cast("long")
+    return F.extract(F.lit("DAY"), _col(end) - _col(start)).cast("long")
 
 
 def date_key(ts: Column | str) -> Column:

@@ -6,9 +6,8 @@ measures (never filled after the final join).  Measures defined over a
 many-to-many join (lines x reviews of the same order) are computed from one
 additive summary row per order, weighted by the number of rows the expansion
 would produce: same sums, counts and means, without materialising the product
-of the two sides.  Order rows meet their per-order summaries through
-:func:`mercato.operators.joins.hot_key_join`, so an order whose rows repeat
-very often is joined by broadcast instead of landing in one task.
+of the two sides.  Each per-order summary is left-joined on its own, so a
+query that uses none of its columns never reads its table.
 """
 
 from __future__ import annotations
@@ -25,23 +24,22 @@ from mercato.functions.classify import (
     seller_tier,
 )
 from mercato.functions.numeric import cents, cents_to_money, count_if, money_sum, pct, round2, safe_ratio
-from mercato.operators.joins import hot_key_join
 from mercato.operators.staging import audit_time
 from mercato.operators.summaries import basket_summary, line_cost_stats, review_stats, review_summary
 
 
 def fct_orders(
-    orders_enhanced: DataFrame, items: DataFrame, reviews: DataFrame, at=None, orders: DataFrame | None = None
+    orders_enhanced: DataFrame, items: DataFrame, reviews: DataFrame, at=None
 ) -> DataFrame:
     """Order fact: one row per enhanced order with basket and review measures.
 
     ``orders_enhanced`` is ``int_orders_enhanced``; ``items`` holds the order
     lines (``int_order_items_enriched`` or ``stg_order_items``); ``reviews`` is
-    ``stg_reviews``.  ``orders`` (optional, ``stg_orders``) is the cheaper
-    table the enhanced rows come from, sampled for hot orders instead.
+    ``stg_reviews``.
     """
-    per_order = basket_summary(items).join(review_summary(reviews), "order_id", "full")
-    joined = hot_key_join(orders_enhanced, per_order, "order_id", probe=orders)
+    joined = orders_enhanced.join(basket_summary(items), "order_id", "left").join(
+        review_summary(reviews), "order_id", "left"
+    )
     return joined.select(
         "order_id",
         "customer_id",
@@ -89,8 +87,7 @@ def customer_measures(orders: DataFrame, items: DataFrame, reviews: DataFrame, l
     else:
         completed, canceled = status == "DELIVERED", status.isin("CANCELED", "UNAVAILABLE")
     base = orders.select("order_id", "customer_id", "order_status", "delivered_on_time", "order_purchase_timestamp")
-    per_order = line_cost_stats(items).join(review_stats(reviews), "order_id", "full")
-    rows = hot_key_join(base, per_order, "order_id")
+    rows = base.join(line_cost_stats(items), "order_id", "left").join(review_stats(reviews), "order_id", "left")
     return rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("total_orders"),
         count_if(F.col("delivered_on_time")).alias("on_time_orders"),
@@ -176,7 +173,7 @@ def product_measures(items: DataFrame, reviews: DataFrame) -> DataFrame:
         F.max("price").alias("_max"),
         F.sum(cents("total_item_cost")).alias("_cost_c"),
     )
-    rows = hot_key_join(per_order, review_stats(reviews), "order_id", probe=items)
+    rows = per_order.join(review_stats(reviews), "order_id", "left")
     lines = F.col("_lines")
     return rows.groupBy("product_id").agg(
         F.count(F.lit(1)).cast("long").alias("total_orders"),
@@ -221,26 +218,33 @@ def dim_products(products: DataFrame, items: DataFrame, reviews: DataFrame, at=N
     )
 
 
-def seller_range_and_sales(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per seller_id: product range (distinct products, categories, mean photos per line) and sales.
+def seller_range(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per seller_id: distinct products and categories sold, and mean photos per line.
 
-    Lines are first reduced to one row per (seller, product, order), map-side.
+    Lines are first reduced to one row per (seller, product), so products are a
+    plain count; the categories of a seller are a handful of names.
     """
-    per = items.groupBy("seller_id", "product_id", "order_id").agg(
+    sold = items.groupBy("seller_id", "product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    prod = products.select("product_id", "product_category_name", "product_photos_qty")
+    photos, lines = F.col("product_photos_qty"), F.col("_lines")
+    return sold.join(prod, "product_id", "left").groupBy("seller_id").agg(
+        F.count("product_id").cast("long").alias("product_count"),
+        F.size(F.collect_set("product_category_name")).cast("long").alias("category_count"),
+        round2(safe_ratio(F.sum(photos * lines), F.sum(F.when(photos.isNotNull(), lines)))).alias("avg_photos_per_product"),
+    )
+
+
+def seller_sales(items: DataFrame) -> DataFrame:
+    """Per seller_id: distinct orders, items and money, from one row per (seller, order)."""
+    per_order = items.groupBy("seller_id", "order_id").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum(cents("price")).alias("_price_c"),
         F.count("price").alias("_price_n"),
         F.sum(cents("total_item_cost")).alias("_cost_c"),
     )
-    prod = products.select("product_id", "product_category_name", "product_photos_qty")
-    rows = per.join(prod, "product_id", "left")
-    photos, lines = F.col("product_photos_qty"), F.col("_lines")
-    return rows.groupBy("seller_id").agg(
-        F.count_distinct("product_id").cast("long").alias("product_count"),
-        F.count_distinct("product_category_name").cast("long").alias("category_count"),
-        round2(safe_ratio(F.sum(photos * lines), F.sum(F.when(photos.isNotNull(), lines)))).alias("avg_photos_per_product"),
-        F.count_distinct("order_id").cast("long").alias("total_orders"),
-        F.sum(lines).cast("long").alias("total_items_sold"),
+    return per_order.groupBy("seller_id").agg(
+        F.count("order_id").cast("long").alias("total_orders"),
+        F.sum("_lines").cast("long").alias("total_items_sold"),
         cents_to_money(F.sum("_price_c")).alias("total_revenue"),
         round2(safe_ratio(cents_to_money(F.sum("_price_c")), F.sum("_price_n"))).alias("avg_item_price"),
         cents_to_money(F.sum("_cost_c")).alias("total_gross_cost"),
@@ -257,7 +261,7 @@ def seller_service(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> D
     """
     o = orders.select("order_id", "delivered_on_time", "days_late")
     lines = items.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("_lines"))
-    rows = hot_key_join(o, review_stats(reviews), "order_id").join(lines, "order_id", "inner")
+    rows = o.join(review_stats(reviews), "order_id", "left").join(lines, "order_id", "inner")
     weight = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1)) * F.col("_lines")
     late_weight = F.when(F.col("days_late").isNotNull(), weight)
     return rows.groupBy("seller_id").agg(
@@ -289,8 +293,10 @@ def dim_sellers(
 ) -> DataFrame:
     """Seller dimension: one row per staged seller with range, sales, service, tier and class."""
     base = sellers.select("seller_id", "seller_city", "seller_state", "region", "loaded_at")
-    out = base.join(seller_range_and_sales(items, products), "seller_id", "left").join(
-        seller_service(orders, items, reviews), "seller_id", "left"
+    out = (
+        base.join(seller_range(items, products), "seller_id", "left")
+        .join(seller_sales(items), "seller_id", "left")
+        .join(seller_service(orders, items, reviews), "seller_id", "left")
     )
     return out.select(
         "seller_id",
@@ -337,6 +343,7 @@ __all__ = [
     "fct_orders",
     "order_value_on_time",
     "product_measures",
-    "seller_range_and_sales",
+    "seller_range",
+    "seller_sales",
     "seller_service",
 ]

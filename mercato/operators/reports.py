@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from mercato.functions.classify import customer_segment
 from mercato.functions.numeric import cents, count_if, money_sum, nan_to_null, pct, round2
 from mercato.functions.timeparse import date_key, days_between
-from mercato.operators.joins import hot_key_join
 from mercato.operators.quantiles import exact_percentiles
 from mercato.operators.summaries import review_stats
 from mercato.workspace import shared_dir
@@ -173,8 +172,8 @@ def payment_performance(payments: DataFrame, orders: DataFrame) -> DataFrame:
     CANCELED or UNAVAILABLE.
     """
     failed = F.col("order_status").isin("CANCELED", "UNAVAILABLE")
-    order_state = orders.groupBy("order_id").agg(F.max(failed).alias("_failed"))
-    rows = hot_key_join(payments, order_state, "order_id")
+    order_state = orders.groupBy("order_id").agg(F.coalesce(F.max(failed), F.lit(False)).alias("_failed"))
+    rows = payments.join(order_state, "order_id", "left")
     success = F.coalesce(~F.col("_failed"), F.lit(False))
     return rows.groupBy("payment_type").agg(
         F.count(F.lit(1)).cast("long").alias("payments"),
@@ -214,7 +213,7 @@ def category_performance(products: DataFrame, items: DataFrame, reviews: DataFra
     prods = products.select("product_id", "product_category_name")
     counts = prods.groupBy(cat).agg(F.count(F.lit(1)).cast("long").alias("products"))
     lines = items.select("order_id", "product_id", "price").join(prods, "product_id")
-    rated = hot_key_join(lines, review_stats(reviews), "order_id", probe=items)
+    rated = lines.join(review_stats(reviews), "order_id", "left")
     sales = rated.groupBy(cat).agg(
         F.count(F.lit(1)).cast("long").alias("items_sold"),
         F.count_distinct("order_id").cast("long").alias("orders"),

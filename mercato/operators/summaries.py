@@ -30,7 +30,7 @@ def payment_summary(payments: DataFrame) -> DataFrame:
     n = F.col("payment_installments")
     return payments.groupBy("order_id").agg(
         money_sum("payment_value").alias("total_payment"),
-        F.count_distinct("payment_type").cast("long").alias("payment_method_count"),
+        F.size(F.collect_set("payment_type")).cast("long").alias("payment_method_count"),
         F.max(F.when(n > 1, n)).alias("max_installments"),
     )
 

@@ -134,7 +134,7 @@ def profile_sources(
                 raise ValueError("no columns")
             readable[name] = df
         except Exception as err:
-            skipped.append((name, str(err).splitlines()[0][:500]))
+            skipped.append((name, str(err)))
     if not readable:
         raise RuntimeError(f"no source table could be profiled under {source_dir}")
     stamp = generated_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -265,7 +265,7 @@ def inferred_csv_profile(spark: SparkSession, folder: str, tables=SOURCE_TABLES)
                 .withColumn("message", F.lit(None).cast("string"))
             )
         except Exception as err:
-            errors.append((name, None, None, None, None, None, None, "error", str(err).splitlines()[0][:500]))
+            errors.append((name, None, None, None, None, None, None, "error", str(err)))
     schema = (
         "table_name string, column_name string, inferred_type string, non_null bigint, null_count bigint, "
         "null_percentage double, non_null_percentage double, status string, message string"

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written independently of the DataFrame code.
+"""Reference SQL for the jobs.
 
 Each ``sql/<name>.sql`` file states, over the raw source tables registered as
 views under their own names, what the job of that name returns.  The files are

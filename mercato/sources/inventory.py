@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,17 @@ def stored_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(F.regexp_replace(first, r"\.parquet$", "").alias("table_name"), F.col("length").alias("bytes"))
 
 
+def stored_names(paths: Iterable[str], folder: str) -> set[str]:
+    """Table names of the given files below ``folder``, empty files included."""
+    last = folder.rstrip("/").rpartition("/")[2]
+    return {unquote(p).rpartition(f"/{last}/")[2].split("/")[0].removesuffix(".parquet") for p in paths}
+
+
 def missing_sources(spark: SparkSession, folder: str, expected: Iterable[str] = SOURCE_TABLES) -> DataFrame:
     """Each expected table name with ``present`` true or false (names matched exactly)."""
     names = spark.createDataFrame([(n,) for n in expected], "table_name string")
-    found = stored_files(spark, folder).select("table_name").distinct().withColumn("present", F.lit(True))
-    return names.join(found, "table_name", "left").select(
-        "table_name", F.coalesce("present", F.lit(False)).alias("present")
-    )
+    found = stored_names(stored_files(spark, folder).inputFiles(), folder)
+    return names.select("table_name", F.col("table_name").isin(*found).alias("present"))
 
 
 def source_inventory(
@@ -50,10 +55,11 @@ def source_inventory(
     """
     expected = list(expected)
     try:
-        listing = stored_files(spark, folder).groupBy("table_name").agg(F.sum("bytes").alias("bytes")).collect()
+        files = stored_files(spark, folder)
+        sizes = dict.fromkeys(stored_names(files.inputFiles(), folder), 0)
+        sizes |= {r.table_name: int(r.bytes) for r in files.groupBy("table_name").agg(F.sum("bytes").alias("bytes")).collect()}
     except Exception:
-        listing = []
-    sizes = {r.table_name: int(r.bytes) for r in listing}
+        sizes = {}
     rows = []
     for name in expected:
         if name not in sizes:

@@ -1,8 +1,8 @@
 """The raw landing zone: source tables stored under load-date partitions.
 
 Each table lands as compressed Parquet under
-``<root>/<table>/year=YYYY/month=MM/day=DD``.  Writes use dynamic partition
-overwrite, so landing a date again replaces only that date's folder.  Parquet
+``<root>/<table>/year=YYYY/month=MM/day=DD``.  A load overwrites its date's
+folder and nothing else; an empty table leaves a file without rows there.  Parquet
 keeps text byte for byte, keeps NULL apart from empty text and stays splittable,
 unlike gzip-compressed CSV.  Row counts are observed on the writing pass itself.
 """
@@ -22,7 +22,6 @@ from mercato.workspace import run_concurrently
 from mercato.sources.schemas import SCHEMAS, SOURCE_TABLES, TIMESTAMP_COLUMNS
 from mercato.sources.tables import read_table
 
-PARTITION_COLUMNS = ("year", "month", "day")
 RESULT_SCHEMA = "table_name string, status string, rows_written bigint, message string"
 
 
@@ -42,19 +41,8 @@ def land_raw(df: DataFrame, root: str, table: str, load_date: str, compression:
     """Store ``df`` under ``root/table`` for ``load_date``, replacing only that date; return rows written."""
     day = validate_load_date(load_date)
     obs = Observation(f"land_{table}_{uuid.uuid4().hex}")
-    dated = df.observe(obs, F.count(F.lit(1)).alias("rows")).select(
-        "*",
-        F.lit(f"{day.year:04d}").alias("year"),
-        F.lit(f"{day.month:02d}").alias("month"),
-        F.lit(f"{day.day:02d}").alias("day"),
-    )
-    (
-        dated.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", compression)
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(f"{root.rstrip('/')}/{table}")
-    )
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("overwrite").option("compression", compression).parquet(date_folder(root, table, day))
     return int(obs.get["rows"])
 
 
@@ -93,7 +81,7 @@ def land_all(
             rows = land_raw(read_table(spark, source_dir, table), root, table, load_date)
             return (table, "uploaded", rows, f"landed {rows} rows in {date_folder(root, table, day)}")
         except Exception as err:
-            return (table, "failed", None, str(err).splitlines()[0][:500])
+            return (table, "failed", None, str(err))
 
     results = run_concurrently([lambda t=t: land_one(t) for t in tables], workers)
     load_manifest(spark, results, root, load_date).coalesce(1).write.mode("overwrite").json(
