@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm import hashing
-from mercato.llm.components import components
+from mercato.llm.components import components, follow
 from mercato.llm.storage import stored
 from mercato.llm.tasks import map_arrow
 
@@ -122,12 +122,12 @@ def _may_match(percent: int) -> Column:
     return distance * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int, *columns: str) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough, or the named columns of these pairs."""
     sides = [sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab"]
     both = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.join(sides[0], "a").join(sides[1], "b").where(
-        100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
+        100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select(*columns or ("a", "b"))
 
 
 def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -138,10 +138,11 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ASCII white space with A-Z lower-cased.  Null and empty texts have no
     shingles and link with nothing.  Repeated rows each get their row back.
 
-    Equal sets count as one from the start.  Sets that share a block are first
-    compared with the member that shares most blocks, which joins groups of
-    near copies without pairing them all; only pairs that are still in different
-    classes are then compared with each other, so no link is lost.
+    Equal sets count as one from the start.  The set that shares most blocks
+    leads each block.  Every set is first compared with the leader it has most
+    blocks in common with, which joins groups of near copies without pairing them
+    all; only pairs that are still in different classes are then compared with
+    each other, so no link is lost.
     """
     sketches = stored(map_arrow(docs.select("doc_id", "text"), _sketches(width, percent), SKETCHES), "parity-sketches")
     keys = sketches.select("set_id", F.explode("keys").alias("key"))
@@ -157,30 +158,31 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "set-facts")
     sides = [facts.select(F.col("set_id").alias(a), F.struct("n", "sketch").alias(x)) for a, x in (("a", "x"), ("b", "y"))]
     to_leader = (
-        members.join(leaders, "key").select(F.col("set_id").alias("a"), F.col("leader.set_id").alias("b"))
-        .where("a <> b").distinct().join(sides[0], "a").join(sides[1], "b").where(_may_match(percent))
+        members.join(leaders, "key").select(F.col("set_id").alias("a"), F.col("leader.shares"), F.col("leader.set_id").alias("b"))
+        .where("a <> b").groupBy("a", "b", "shares").agg(F.count(F.lit(1)).alias("common"))
+        .join(sides[0], "a").join(sides[1], "b").where(_may_match(percent))
     )
-    nearest = stored(to_leader.groupBy("a").agg(F.min(F.struct(F.abs(F.col("x.n") - F.col("y.n")), "b")).alias("best"))
+    nearest = stored(to_leader.groupBy("a").agg(F.max(F.struct("common", "shares", "b")).alias("best"))
                      .select("a", "best.b"), "leader-pairs")
 
     wanted = facts.select(F.col("doc_id").alias("wanted")).distinct()
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
     sets = stored(map_arrow(texts.select("text"), _sets(width), "set_id long, shingles array<long>")
                   .join(facts, "set_id", "left_semi").dropDuplicates(["set_id"]), "shingle-sets")
-    links = stored(_verified(nearest, sets, percent), "leader-links")
+    roots = components(stored(_verified(nearest, sets, percent), "leader-links"))
 
-    roots = components(links)
-    placed = (
-        members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .withColumn("root", F.coalesce("root", "set_id"))
-    )
+    placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "root", F.coalesce("root", "set_id"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     open_members = stored(placed.join(mixed.select("key"), "key").join(facts.drop("doc_id"), "set_id"), "open-members")
     x, y = [open_members.select("key", F.col("set_id").alias(a), F.col("root").alias(f"root_{a}"),
                                 F.struct("n", "sketch").alias(side)) for a, side in (("a", "x"), ("b", "y"))]
-    across = x.join(y, "key").where(F.col("a") < F.col("b")).where("root_a <> root_b").where(_may_match(percent))
-    more = stored(_verified(across.select("a", "b").distinct(), sets, percent), "more-links")
-    roots = components(links.union(more)).withColumnRenamed("node", "set_id")
+    across = stored(
+        x.join(y, "key").where("root_a < root_b").where(_may_match(percent))
+        .select("a", "b", "root_a", "root_b").distinct(), "pairs-across")
+    more = _verified(across, sets, percent, "root_a", "root_b").toDF("a", "b").distinct()
+    merged = components(stored(more, "more-links"))
+    roots = follow(roots, merged).unionByName(merged.join(roots, "node", "left_anti")).withColumnRenamed("node", "set_id")
 
     grouped = (
         sketches.select("doc_id", "n_shingles", "set_id").join(roots, "set_id", "left")
