@@ -26,6 +26,7 @@ from mercato.llm.tasks import map_arrow
 
 SKETCHES = "doc_id long, set_id long, n_shingles int, keys array<long>, sketch array<long>"
 WORDS = 8  # of 64 bits each in a sketch
+FILTER_BITS = 1 << 25  # of the bitmap that picks the texts to compare
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -124,10 +125,29 @@ def _may_match(percent: int) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int, *columns: str) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, or the named columns of these pairs."""
-    sides = [sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab"]
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(sides[0], "a").join(sides[1], "b").where(
-        100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select(*columns or ("a", "b"))
+    ends = pairs.withColumn("set_id", F.explode(F.array("a", "b"))).join(sets, "set_id")
+    both = ends.groupBy(*pairs.columns).agg(F.collect_list("shingles").alias("sets"))
+    one, other = F.get("sets", F.lit(0)), F.get("sets", F.lit(1))
+    common = F.size(F.array_intersect(one, other))
+    return both.where(100 * common >= percent * (F.size(one) + F.size(other) - common)).select(*columns or ("a", "b"))
+
+
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids`` (one column, wanted), without shuffling most other texts.
+
+    A bitmap of hashed ids, 4 MB at most whatever the number of ids, goes to all
+    tasks and drops most other rows; the join then drops the rest.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+    bitmap = ids.select(place("wanted").alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    bit = F.bitmap_bit_position(place("doc_id"))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = docs.join(F.broadcast(bitmap), F.bitmap_bucket_number(place("doc_id")) == F.col("bucket")).where(
+        F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return likely.select(*docs.columns).join(ids, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
 
 
 def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -166,7 +186,7 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                      .select("a", "best.b"), "leader-pairs")
 
     wanted = facts.select(F.col("doc_id").alias("wanted")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+    texts = _with_ids(docs.select("doc_id", "text"), wanted)
     sets = stored(map_arrow(texts.select("text"), _sets(width), "set_id long, shingles array<long>")
                   .join(facts, "set_id", "left_semi").dropDuplicates(["set_id"]), "shingle-sets")
     roots = components(stored(_verified(nearest, sets, percent), "leader-links"))
