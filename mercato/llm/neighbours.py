@@ -3,7 +3,8 @@
 Every tree gives each vector a string of bits, one per random hyperplane, and
 vectors with a long common prefix are likely near.  A query descends to its
 longest prefix in every tree, then ascends in all trees together, one bit at a
-time, until the vectors below those prefixes are enough candidates.
+time, until enough different vectors lie below those prefixes.  How many do is
+counted on a sample, which is the whole table if that is small.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from mercato.llm.storage import stored
 from mercato.llm.tasks import map_arrow
 
 FOUND = "query long, ids array<long>, score double"
+LEVELS = "vector_id long, level int"
 BLOCK = 4000  # vectors of one prefix that a task compares at a time
+SAMPLE = 2000  # vectors on which candidates are counted
+LEAST = 1000  # candidates of each query, however small their share; smaller tables are compared whole
 
 
 def _hasher(trees: int, depth: int, size: int, seed: int):
@@ -39,6 +43,22 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
 
 
+def _ascent(ids: np.ndarray, keys: np.ndarray, depth: int, k: int, share: float):
+    """Make the function that finds the longest prefix at which each query has enough candidates among sampled vectors."""
+    def ascent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.column("keys").flatten().to_numpy().reshape(-1, keys.shape[1])
+            levels = []
+            for query, key in zip(batch.column("vector_id").to_numpy(), own):
+                # The bit length of the smallest difference is what the best tree does not share.
+                shared = np.sort(depth - np.frexp((keys[ids != query] ^ key).min(1))[1])[::-1]
+                enough = min(max(k, int(np.ceil(share * len(shared)))), len(shared))
+                levels.append(shared[enough - 1] if enough else depth)
+            yield pa.RecordBatch.from_arrays([batch.column("vector_id"), pa.array(levels, pa.int32())],
+                                             names=["vector_id", "level"])
+    return ascent
+
+
 def _search(k: int, depth: int, size: int):
     """Make the function that finds the nearest vectors of one block for each of its queries."""
     def search(points: pa.Table, queries: pa.Table) -> pa.Table:
@@ -75,9 +95,9 @@ def nearest(rows: DataFrame, queries: Column, k: int = 10, trees: int = 32, dept
 
     ``rows`` has ``vec_id`` and ``embedding``; ``queries`` is a condition that
     marks the query rows.  Returns query_id, rank, vec_id and score, ties to the
-    smaller vec_id.  ``effort`` sets how many candidates the trees must offer
-    together, as a share of all distinct vectors; candidates are compared
-    exactly.  Vectors that are null, zero, not finite, or not of the most
+    smaller vec_id.  ``effort`` sets how many different candidates the trees must
+    offer together, as a share of all other distinct vectors; candidates are
+    compared exactly.  There are always ``k`` of them, or all other vectors.  Vectors that are null, zero, not finite, or not of the most
     common length take no part.
 
     Equal vectors are searched once and stand for their ``k + 1`` smallest
@@ -99,22 +119,18 @@ def nearest(rows: DataFrame, queries: Column, k: int = 10, trees: int = 32, dept
     hashed = stored(map_arrow(distinct, _hasher(trees, depth, size, seed), kinds), "hash-forest")
     total = hashed.count()
 
-    # At most trees * 2 ** depth rows, however many vectors there are.
-    leaves = stored(hashed.select(F.posexplode("keys").alias("tree", "key")).groupBy("tree", "key").count(), "prefixes")
-    levels = leaves.select("tree", "count", "key", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("level"))
-    below = levels.groupBy("tree", "level", _prefix("key", "level", depth)).agg(F.sum("count").alias("n"))
-    asked = hashed.where("is_query").select("vector_id", "vector", F.posexplode("keys").alias("tree", "key"))
-    offered = (
-        asked.select("vector_id", "tree", "key", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("level"))
-        .withColumn("prefix", _prefix("key", "level", depth)).join(below, ["tree", "level", "prefix"])
-        .groupBy("vector_id", "level").agg(F.sum("n").alias("offered"))
-    )
-    reached = stored(offered.where(F.col("offered") >= min(effort, trees) * total).groupBy("vector_id").agg(
-        F.max("level").alias("level")), "query-levels")
+    sample = hashed.select("vector_id", "keys").orderBy("vector_id").limit(SAMPLE).toArrow().combine_chunks()
+    ascent = _ascent(sample["vector_id"].to_numpy(), sample["keys"].combine_chunks().flatten().to_numpy().reshape(-1, trees),
+                     depth, k, min(max(effort, LEAST / max(total, 1)), 1.0))
+    reached = stored(map_arrow(hashed.where("is_query").select("vector_id", "keys"), ascent, LEVELS), "query-levels")
     top = reached.agg(F.min("level")).first()[0] or 0
 
-    buckets = below.where(F.col("level") == top).select("tree", "prefix", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     at_top = _prefix("key", F.lit(top), depth)
+    asked = hashed.where("is_query").select("vector_id", "vector", F.posexplode("keys").alias("tree", "key"))
+    buckets = (
+        hashed.select(F.posexplode("keys").alias("tree", "key")).groupBy("tree", at_top).count()
+        .select("tree", "prefix", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    )
     points = (
         hashed.select("vector_id", "ids", "vector", F.posexplode("keys").alias("tree", "key")).withColumn("prefix", at_top)
         .join(buckets, ["tree", "prefix"]).withColumn("block", F.pmod("vector_id", "blocks").cast("int"))
@@ -140,9 +156,8 @@ def nearest(rows: DataFrame, queries: Column, k: int = 10, trees: int = 32, dept
     )
 
 
-def _prefix(key: str, level: Column | str, depth: int) -> Column:
+def _prefix(key: str, level: Column, depth: int) -> Column:
     """The first ``level`` bits of a key."""
-    level = F.col(level) if isinstance(level, str) else level
     return F.floor(F.col(key) / F.pow(F.lit(2), depth - level)).cast("int").alias("prefix")
 
 

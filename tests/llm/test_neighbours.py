@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from mercato.llm.neighbours import embedding_neighbours, nearest
@@ -23,8 +24,9 @@ def by_query(frame):
     return found
 
 
-def test_recall_on_whole_table(spark, data_dir):
-    folder = f"{data_dir}/sf0.1"
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_recall_on_whole_table(spark, data_dir, size):
+    folder = f"{data_dir}/{size}"
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
     found = by_query(embedding_neighbours(spark, folder))
     wanted = dict(exact(rows, [i for i, _ in rows if i % 100 == 0]))
@@ -33,6 +35,15 @@ def test_recall_on_whole_table(spark, data_dir):
     assert np.mean(hits) >= 0.9
 
 
+@pytest.mark.parametrize("size", [1, 6, 12, 50])
+def test_small_tables_are_searched_whole(spark, size):
+    rng = np.random.default_rng(size)
+    rows = [(i, np.float32(rng.normal(size=16)).tolist()) for i in range(size)]
+    found = by_query(nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 5 == 0))
+    for query, wanted in exact(rows, range(0, size, 5)):
+        assert [i for i, _ in found.get(query, [])] == [i for i, _ in wanted]
+
+
 def test_odd_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=3).round(1).tolist()) for i in range(40)] + [(i, [1.0, 2.0, 3.0]) for i in range(100, 160)]
