@@ -5,7 +5,8 @@ A *window* is the shortest run of lines from a given line on that has at least
 fingerprint.  Two texts that share a run of that many words share a window, and
 so a fingerprint.  Only windows whose fingerprint occurs more than once are
 compared as a whole; matches grow to both sides because the windows that end at
-a line count as well as those that start there.
+a line count as well as those that start there.  Passages that start or end
+inside a line are found word by word and cut out of their lines.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm import hashing
+from mercato.llm.passages import repeated_passages
 from mercato.llm.storage import stored
-from mercato.llm.tasks import map_arrow
+from mercato.llm.tasks import map_arrow, ship_package
 
 WINDOWS = "doc_id long, digest long, fingerprint long, content long, first int, last int"
+CHANCE = 5  # words; a shorter repeated piece of a line may go on from a passage by chance
 SMALLEST = np.int64(np.iinfo(np.int64).max)
 
 
@@ -92,27 +95,70 @@ def repeated_lines(texts: DataFrame, min_words: int = 50) -> DataFrame:
     )
 
 
+def cut(text: str, lines: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[str, int]:
+    """A text without the given lines and byte spans, and how many lines are gone.
+
+    A line covered as a whole goes with its break.  Of other lines a covered piece
+    of fewer than ``CHANCE`` words stays.
+    """
+    data, gone = text.encode(), set(lines.tolist())
+    edges = np.bincount(starts, minlength=len(data) + 1) - np.bincount(stops, minlength=len(data) + 1)
+    depth = np.concatenate([[0], np.cumsum(edges)]) > 0
+    runs = np.flatnonzero(depth[1:] != depth[:-1]).reshape(-1, 2).tolist()
+    kept, at, run, removed = [], 0, 0, 0
+    for i, line in enumerate(data.split(b"\n")):
+        end, rest, begin = at + len(line), [], 0
+        while run < len(runs) and runs[run][0] < end:
+            first, last = max(runs[run][0] - at, 0), min(runs[run][1] - at, len(line))
+            piece = line[first:last]
+            if len(piece.split()) >= CHANCE or piece and piece.strip() == line.strip():
+                rest.append(line[begin:first])
+                begin = len(line) - len(line[last:].lstrip(b" "))
+            if runs[run][1] > end:
+                if not line.strip():
+                    gone.add(i)
+                break
+            run += 1
+        if i in gone or rest and not (b"".join(rest) + line[begin:]).strip():
+            removed += 1
+        else:
+            kept.append(b"".join(rest) + line[begin:])
+        at = end + 1
+    return b"\n".join(kept).decode(), removed
+
+
+def _cut(texts: pa.Array, lines: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+    found, counts = texts.to_pylist(), [0] * len(texts)
+    for i in np.flatnonzero(lines.is_valid().to_numpy(zero_copy_only=False)):
+        if found[i] is not None:
+            found[i], counts[i] = cut(found[i], *[part[int(i)].values.to_numpy(zero_copy_only=False).astype(np.int64)
+                                                  for part in (lines, starts, stops)])
+    return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(counts, pa.int32())], names=["text", "n_removed"])
+
+
 def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Delete the later copies of repeated line runs.
+    """Delete the later copies of repeated line runs and passages.
 
     Returns ``row`` (the input row), the cleaned ``text``, ``n_lines`` and
-    ``n_removed``.  The first copy of a run stays.  A null text stays null and
-    has no lines; rows that repeat both id and text count as one document and
-    keep the same lines.
+    ``n_removed``, the lines of which nothing is left.  The first copy stays.  A
+    null text stays null and has no lines; rows that repeat both id and text count
+    as one document and lose the same parts.
     """
+    ship_package(docs.sparkSession)
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("digest"), "text")
-    found = repeated_lines(keyed.select("doc_id", "digest", "text"), min_words).select(
-        F.col("doc_id").alias("found_id"), F.col("digest").alias("found_digest"), F.col("lines").alias("removed"))
-    lines = F.split("text", "\n")
-    rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
-    return (
-        keyed.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("digest") == F.col("found_digest")), "left")
-        .select("row",
-                F.when(F.col("removed").isNull(), F.col("text"))
-                .otherwise(F.array_join(F.transform(rest, lambda i: F.get(lines, i)), "\n")).alias("text"),
-                F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-                F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
-    )
+    texts = keyed.select("doc_id", "digest", "text")
+    parts = [repeated_lines(texts, min_words).selectExpr("*", "cast(null as array<struct<start:int,stop:int>>) as spans"),
+             repeated_passages(texts, min_words).selectExpr("doc_id", "digest", "cast(null as array<int>) as lines", "spans")]
+    found = stored(
+        parts[0].union(parts[1]).groupBy(F.col("doc_id").alias("found_id"), F.col("digest").alias("found_digest"))
+        .agg(F.flatten(F.collect_list("lines")).alias("lines"), F.flatten(F.collect_list("spans")).alias("spans")),
+        "repeats")
+    joined = keyed.join(
+        found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("digest") == F.col("found_digest")), "left")
+    left = F.arrow_udf(_cut, "text string, n_removed int")("text", "lines", "spans.start", "spans.stop")
+    return joined.select("row", "text", left.alias("left")).select(
+        "row", F.col("left.text").alias("text"), F.coalesce(F.size(F.split("row.text", "\n")), F.lit(0)).alias("n_lines"),
+        F.coalesce("left.n_removed", F.lit(0)).alias("n_removed"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

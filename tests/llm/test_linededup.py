@@ -39,6 +39,15 @@ def test_common_passage_in_other_contexts(spark):
     assert 300 not in kept and kept[301].text == kept[303].text == "licence line"
 
 
+def test_passage_inside_lines(spark):
+    passage = "é " + " ".join(f"word{i}" for i in range(30)) + ".\n" + " ".join(f"other{i}" for i in range(30))
+    docs = documents(spark, [f"One start. {passage} one end.", f"Two\nbegins: {passage}, two ends.", passage.replace("word9", "x")])
+    kept = [r.text for r in sorted(remove_repeats(docs).collect(), key=lambda r: r.row.doc_id)]
+    assert kept[0] == f"One start. {passage} one end."
+    assert kept[1] == "Two\nbegins: \nother29, two ends."
+    assert kept[2] == passage.replace("word9", "x").split(" x ")[0] + " x "
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "one two three four\nfive"
     docs = documents(spark, [text, text, text], doc_id=[1, 1, None])
