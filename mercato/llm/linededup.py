@@ -7,6 +7,9 @@ so a fingerprint.  Only windows whose fingerprint occurs more than once are
 compared as a whole; matches grow to both sides because the windows that end at
 a line count as well as those that start there.  Passages that start or end
 inside a line are found word by word and cut out of their lines.
+
+Headers, footers and licence lines are shorter.  They are told from chance repeats
+by the number of documents they stand in.
 """
 
 from __future__ import annotations
@@ -28,18 +31,18 @@ CHANCE = 5  # words; a shorter repeated piece of a line may go on from a passage
 SMALLEST = np.int64(np.iinfo(np.int64).max)
 
 
-def shortest_windows(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last lines of the shortest runs of ``least`` words that start at, or end at, each line."""
-    total = np.concatenate([[0], np.cumsum(words)])
+def shortest_windows(sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last lines of the shortest runs of size ``least`` that start at, or end at, each line."""
+    total = np.concatenate([[0], np.cumsum(sizes)])
     last = np.searchsorted(total, total[:-1] + least) - 1
     first = np.searchsorted(total, total[1:] - least, "right") - 1
-    starts, ends = np.flatnonzero(last < len(words)), np.flatnonzero(first >= 0)
-    pairs = np.unique(np.concatenate([starts * len(words) + last[starts], first[ends] * len(words) + ends]))
-    return pairs // max(len(words), 1), pairs % max(len(words), 1)
+    starts, ends = np.flatnonzero(last < len(sizes)), np.flatnonzero(first >= 0)
+    pairs = np.unique(np.concatenate([starts * len(sizes) + last[starts], first[ends] * len(sizes) + ends]))
+    return pairs // max(len(sizes), 1), pairs % max(len(sizes), 1)
 
 
-def _windows(least: int):
-    """Make the function that gives the windows of each text of a batch."""
+def _windows(least: int, in_bytes: bool = False):
+    """Make the function that gives the windows of each text of a batch, of so many words or bytes."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in hashing.text_buffers(batch.column("text")):
@@ -51,10 +54,11 @@ def _windows(least: int):
                 words = np.searchsorted(first_of_word, ends) - np.searchsorted(first_of_word, starts)
                 lines = hashing.span_hashes(hashing.BYTE[data], starts, ends)
                 ranks = np.where(words > 0, lines.view(np.int64), SMALLEST)
+                sizes = np.where(words > 0, ends - starts, 0) if in_bytes else words
                 found = []
-                for doc in np.flatnonzero(np.add.reduceat(np.append(words, 0), of_doc[:-1]) >= least):
+                for doc in np.flatnonzero(np.add.reduceat(np.append(sizes, 0), of_doc[:-1]) >= least):
                     a, b = of_doc[doc], of_doc[doc + 1]
-                    first, last = shortest_windows(words[a:b], least)
+                    first, last = shortest_windows(sizes[a:b], least)
                     bounds = np.stack([first, last + 1], 1).ravel()
                     smallest = np.minimum.reduceat(np.append(ranks[a:b], SMALLEST), bounds)[::2]
                     content = hashing.span_hashes(lines[a:b], first, last + 1)
@@ -88,6 +92,30 @@ def repeated_lines(texts: DataFrame, min_words: int = 50) -> DataFrame:
         candidates.groupBy("content").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
         .where("earliest < latest").select("content", "earliest"), "first-windows")
     later = windows.join(first_places, "content").where(place > F.col("earliest"))
+    return _line_numbers(later)
+
+
+def frequent_lines(texts: DataFrame, min_bytes: int = 20, min_documents: int = 10) -> DataFrame:
+    """Line numbers of later copies of short runs that stand in ``min_documents`` documents or more.
+
+    Takes and returns the same columns as ``repeated_lines``.  Runs are the shortest
+    of ``min_bytes`` bytes, so that a lone tiny line never counts.
+    """
+    windows = map_arrow(texts, _windows(min_bytes, in_bytes=True), WINDOWS)
+    often = stored(windows.groupBy("content").count().where(F.col("count") >= min_documents).select("content"), "often")
+    windows = stored(windows.join(often, "content"), "frequent-windows")
+    document = F.struct("doc_id", "digest")
+    first_places = (
+        windows.groupBy("content").agg(F.min(F.struct("doc_id", "digest", "first")).alias("earliest"),
+                                       F.countDistinct(document).alias("documents"))
+        .where(F.col("documents") >= min_documents).drop("documents")
+    )
+    return _line_numbers(windows.join(first_places, "content").where(
+        F.struct("doc_id", "digest", "first") > F.col("earliest")))
+
+
+def _line_numbers(later: DataFrame) -> DataFrame:
+    """All lines of the windows of each document."""
     return (
         later.groupBy("doc_id", "digest").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
         .select("doc_id", "digest",
@@ -137,7 +165,7 @@ def _cut(texts: pa.Array, lines: pa.Array, starts: pa.Array, stops: pa.Array) ->
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Delete the later copies of repeated line runs and passages.
+    """Delete the later copies of repeated line runs, passages and frequent short lines.
 
     Returns ``row`` (the input row), the cleaned ``text``, ``n_lines`` and
     ``n_removed``, the lines of which nothing is left.  The first copy stays.  A
@@ -147,7 +175,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ship_package(docs.sparkSession)
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("digest"), "text")
     texts = keyed.select("doc_id", "digest", "text")
-    parts = [repeated_lines(texts, min_words).selectExpr("*", "cast(null as array<struct<start:int,stop:int>>) as spans"),
+    lines = repeated_lines(texts, min_words).union(frequent_lines(texts))
+    parts = [lines.selectExpr("*", "cast(null as array<struct<start:int,stop:int>>) as spans"),
              repeated_passages(texts, min_words).selectExpr("doc_id", "digest", "cast(null as array<int>) as lines", "spans")]
     found = stored(
         parts[0].union(parts[1]).groupBy(F.col("doc_id").alias("found_id"), F.col("digest").alias("found_digest"))

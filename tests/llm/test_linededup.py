@@ -48,6 +48,17 @@ def test_passage_inside_lines(spark):
     assert kept[2] == passage.replace("word9", "x").split(" x ")[0] + " x "
 
 
+def test_frequent_short_lines(spark):
+    licence, rare = "Released under some open licence.", "A line of two documents only."
+    docs = documents(spark, [f"{licence}\nYes.\nown text {i}\n{rare if i < 2 else i}\nHome\nAbout us\nAll our contacts"
+                             for i in range(12)])
+    kept = [r.text for r in sorted(remove_repeats(docs).collect(), key=lambda r: r.row.doc_id)]
+    assert kept[0] == f"{licence}\nYes.\nown text 0\n{rare}\nHome\nAbout us\nAll our contacts"
+    assert kept[1] == f"own text 1\n{rare}"
+    few = remove_repeats(docs.where("doc_id < 9")).collect()
+    assert all(r.n_removed == 0 for r in few)
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "one two three four\nfive"
     docs = documents(spark, [text, text, text], doc_id=[1, 1, None])
