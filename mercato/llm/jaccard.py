@@ -316,10 +316,21 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies: the smallest doc_id of each class stays, once, with its columns."""
-    first = similar_classes(docs, width, percent).where("doc_id = component_id").select(
-        F.col("component_id").alias("kept_id")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """The documents without near copies: the smallest doc_id of each class stays, once, with its columns.
+
+    A row is known by its id and text together, so a null id or one that several
+    texts share does no harm.  A null id only stays if its class has no other.
+    """
+    docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    classes = similar_classes(docs.select(F.col("row_key").alias("doc_id"), "text"), width, percent).select(
+        F.col("doc_id").alias("row_key"), "component_id").distinct()
+    rows = docs.groupBy("row_key").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key", "n"))
+    kept = stored(classes.join(rows, "row_key").groupBy("component_id").agg(first.alias("first")).select(
+        "first.row_key", "first.n"), "kept-rows")
+    single = docs.join(kept.where("n = 1"), "row_key", "left_semi")
+    repeated = docs.join(kept.where("n > 1"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.union(repeated).drop("row_key")
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -56,3 +56,11 @@ def test_keeps_one_of_each_and_takes_an_empty_table(spark):
     assert sorted(r.doc_id for r in one_of_each(docs).collect()) == [2, 5, 6, 9]
     assert one_of_each(docs).columns == docs.columns
     assert similar_classes(docs.limit(0)).count() == 0
+
+
+def test_one_of_each_with_null_and_repeated_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcd"]
+    docs = documents(spark, [texts[0], texts[1], texts[1], texts[2], texts[0], texts[3], texts[3]],
+                     doc_id=[1, 2, 2, None, 2, None, 7])
+    kept = [(r.doc_id, r.text) for r in one_of_each(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(1, texts[0]), (2, texts[1]), (None, texts[2]), (7, texts[3])]
