@@ -2,8 +2,8 @@
 
 A check passes when it finds no offending row.  Not-null and accepted-value
 checks of one table share one scan and one aggregate; each uniqueness check is
-one grouped count.  Foreign-key checks are anti-joins against the distinct
-parent keys.  Results are small DataFrames, one row per rule or finding.
+one grouped count.  Foreign-key checks are anti-joins of counted child values against the
+distinct parent keys.  Results are small DataFrames, one row per rule or finding.
 """
 
 from __future__ import annotations
@@ -120,7 +120,8 @@ def _rule_frames(tables: Mapping[str, DataFrame], rules) -> list[DataFrame]:
     """One small DataFrame per table (not-null and accepted-value rules) or per uniqueness rule.
 
     Every not-null and accepted-value rule of a table is one aggregate in a
-    single scan of that table; each uniqueness rule is one grouped count.
+    single scan of that table; each uniqueness rule is one grouped count and each
+    relationship one anti-join.
     """
     frames: list[DataFrame] = []
     per_table: dict[str, list[str]] = {}
@@ -132,6 +133,10 @@ def _rule_frames(tables: Mapping[str, DataFrame], rules) -> list[DataFrame]:
             listed = ", ".join(literal(v) for v in values)
             bad = f"count(DISTINCT CASE WHEN {q} IS NOT NULL AND {q} NOT IN ({listed}) THEN {q} END)"
             per_table.setdefault(table, []).append(_result_sql(table, column, check, bad))
+        elif check == "relationships":
+            parent, key = values
+            lost = orphans(tables[table], column, tables[parent], key)
+            frames.append(lost.agg(F.expr(_result_sql(table, column, check, "coalesce(sum(child_rows), 0)")).alias("r")))
         elif check == "unique":
             frames.append(unique(tables[table], column).agg(F.expr(_result_sql(table, column, check, "count(1)")).alias("r")))
         else:
@@ -150,8 +155,9 @@ def _ordered(results: DataFrame, rules) -> DataFrame:
 def run_checks(tables: Mapping[str, DataFrame], rules, fail_fast: bool = False) -> DataFrame:
     """Run a rule suite: one row per rule with ``failures`` and ``passed``.
 
-    ``rules`` are (table, column, check, accepted values) tuples, check being
-    'not_null', 'unique' or 'accepted_values'.  By default every rule runs, in
+    ``rules`` are (table, column, check, argument) tuples.  Checks are 'not_null',
+    'unique', 'accepted_values' with the list of values, and 'relationships'
+    with the parent table and column, which counts the rows whose non-NULL value the parent lacks.  By default every rule runs, in
     shared scans.  With ``fail_fast=True`` the rules run one at a time in the
     given order and the suite stops after the first failing rule; the result
     then holds the rules that ran.

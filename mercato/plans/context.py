@@ -7,15 +7,16 @@ raw zone) write below the shared folder of :mod:`mercato.workspace`.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import enrich, staging
 from mercato.sources.tables import read_table
-from mercato.workspace import job_dir, run_concurrently, shared_dir
+from mercato.workspace import job_dir, run_concurrently, shared_dir, source_job_dir
 
-__all__ = ["Models", "job_dir", "run_concurrently", "shared_dir", "write_counted", "write_table"]
+__all__ = ["Models", "job_dir", "run_concurrently", "shared_dir", "source_job_dir", "write_counted", "write_table"]
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -40,17 +41,26 @@ class Models:
     Each property builds its DataFrame once per instance (a plan, not a cache),
     so a job composes only the models it uses.  ``literal_case`` selects the
     literal letter-case comparisons (raw status and state against upper-case codes).
+    ``tables`` holds source tables to use instead of those in the folder.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, literal_case: bool = False, at=None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        literal_case: bool = False,
+        at=None,
+        tables: Mapping[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.source_dir = source_dir
         self.literal_case = literal_case
         self.at = at
+        self.tables = dict(tables or {})
         self._memo: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, table)
+        return self.tables[table] if table in self.tables else read_table(self.spark, self.source_dir, table)
 
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._memo:

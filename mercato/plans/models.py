@@ -15,11 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import marts
-from mercato.plans.context import Models, shared_dir, write_table
+from mercato.plans.context import Models, source_job_dir, write_table
 
 
-def _stored(spark: SparkSession, job: str, name: str, df: DataFrame) -> DataFrame:
-    return write_table(df, f"{shared_dir(spark)}/mercato/{job}/{name}")
+def _stored(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
+    return write_table(df, f"{source_job_dir(spark, 'marts', source_dir)}/{name}")
 
 
 def stg_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,12 +112,12 @@ def dim_sellers_frame(m: Models) -> DataFrame:
 
 def fct_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the order fact."""
-    return _stored(spark, "marts", "fct_orders", fct_orders_frame(Models(spark, source_dir)))
+    return _stored(spark, source_dir, "fct_orders", fct_orders_frame(Models(spark, source_dir)))
 
 
 def dim_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the customer dimension."""
-    return _stored(spark, "marts", "dim_customers", dim_customers_frame(Models(spark, source_dir)))
+    return _stored(spark, source_dir, "dim_customers", dim_customers_frame(Models(spark, source_dir)))
 
 
 def dim_customers_as_written_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,12 +127,12 @@ def dim_customers_as_written_job(spark: SparkSession, source_dir: str) -> DataFr
 
 def dim_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the product dimension."""
-    return _stored(spark, "marts", "dim_products", dim_products_frame(Models(spark, source_dir)))
+    return _stored(spark, source_dir, "dim_products", dim_products_frame(Models(spark, source_dir)))
 
 
 def dim_sellers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the seller dimension."""
-    return _stored(spark, "marts", "dim_sellers", dim_sellers_frame(Models(spark, source_dir)))
+    return _stored(spark, source_dir, "dim_sellers", dim_sellers_frame(Models(spark, source_dir)))
 
 
 def dim_sellers_as_written_job(spark: SparkSession, source_dir: str) -> DataFrame:

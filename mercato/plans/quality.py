@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import checks, profiling, staging, typed
-from mercato.plans.context import run_concurrently, shared_dir
-from mercato.sources.schemas import ACCEPTED_VALUES, RELATIONSHIPS, SOURCE_TABLES, UNIQUE_COLUMNS, source_rules
+from mercato.plans.context import run_concurrently, source_job_dir
+from mercato.sources.schemas import ACCEPTED_VALUES, RELATIONSHIPS, SCHEMAS, SOURCE_TABLES, UNIQUE_COLUMNS, source_rules
 from mercato.sources.csv import read_inferred
 from mercato.sources.tables import read_table, read_tables
 
@@ -186,7 +186,7 @@ def write_profile(
 
 def profile_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile and score all nine sources, saving the profile to the shared folder."""
-    return profile_sources(spark, source_dir, f"{shared_dir(spark)}/mercato/profile")
+    return profile_sources(spark, source_dir, source_job_dir(spark, "profile", source_dir))
 
 
 def typed_sources(spark: SparkSession, source_dir: str, out: str, tables=SOURCE_TABLES) -> DataFrame:
@@ -199,7 +199,7 @@ def typed_sources(spark: SparkSession, source_dir: str, out: str, tables=SOURCE_
 
 def typed_source_parse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed copies of all nine sources in the shared folder, with per-column parse failures."""
-    return typed_sources(spark, source_dir, f"{shared_dir(spark)}/mercato/typed")
+    return typed_sources(spark, source_dir, source_job_dir(spark, "typed", source_dir))
 
 
 def staging_rejects(spark: SparkSession, source_dir: str, out: str) -> DataFrame:
@@ -240,9 +240,29 @@ def staging_rejects(spark: SparkSession, source_dir: str, out: str) -> DataFrame
 
 def staging_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows dropped by each staging filter, quarantined in the shared folder."""
-    return staging_rejects(spark, source_dir, f"{shared_dir(spark)}/mercato/quarantine")
+    return staging_rejects(spark, source_dir, source_job_dir(spark, "quarantine", source_dir))
 
 
+def quarantine_contents(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantined rows of all models under ``out``, each with its reason and its source row as delivered.
+
+    Columns that a row's source table lacks are NULL.
+    """
+    columns, rows = ["model_name", "reason"], None
+    for model in staging.reject_reasons():
+        part = spark.read.parquet(f"{out}/{model}").withColumnRenamed("reject_reason", "reason").withColumn("model_name", F.lit(model))
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    for schema in SCHEMAS.values():
+        columns += [f.name for f in schema.fields if f.name in rows.columns and f.name not in columns]
+    return rows.select(*columns)
+
+
+def quarantine_contents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine the rows that staging rejects and return them for review."""
+    out = source_job_dir(spark, "reviewed_quarantine", source_dir)
+    staging_rejects(spark, source_dir, out)
+    return quarantine_contents(spark, out)
+
 
 def inferred_csv_profile(spark: SparkSession, folder: str, tables=SOURCE_TABLES) -> DataFrame:
     """Profile CSV extracts ``<folder>/<table>.csv`` read with inferred column types.

@@ -1,7 +1,7 @@
 """Jobs that run the analyses over a folder of source tables.
 
 Each job composes the staged models and marts it needs and applies one
-analysis from :mod:`mercato.operators.reports`.
+analysis from :mod:`mercato.operators`.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import reports
+from mercato.operators import logistics, markets, reports, settlement
 from mercato.operators.staging import ORDER_TIMES
 from mercato.plans.context import Models
 from mercato.plans.models import dim_customers_frame, dim_sellers_frame, fct_orders_frame
@@ -121,9 +121,46 @@ def zip_centroids_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.zip_centroids(Models(spark, source_dir).raw("geolocation"))
 
 
-
-
-
 def review_response_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often and how fast sellers answer reviews, per sentiment."""
     return reports.review_response_times(Models(spark, source_dir).stg_reviews)
+
+
+def payment_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was paid per order against what its lines cost."""
+    m = Models(spark, source_dir)
+    return settlement.payment_reconciliation(m.stg_orders, m.stg_order_items, m.stg_payments)
+
+
+def seller_statements_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales per seller in BRL and US dollars."""
+    m = Models(spark, source_dir)
+    return settlement.seller_statements(m.stg_order_items, m.stg_orders, m.raw("exchange_rates"))
+
+
+def shipping_routes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distance, freight and delivery time between seller and customer states."""
+    m = Models(spark, source_dir)
+    return logistics.shipping_routes(m.stg_order_items, m.stg_orders, m.stg_sellers, m.stg_customers, m.raw("geolocation"))
+
+
+def late_delivery_causes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller, whether late deliveries come from the seller or the carrier."""
+    m = Models(spark, source_dir)
+    return logistics.late_delivery_causes(m.stg_order_items, m.stg_orders)
+
+
+def order_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open and overdue orders per day and customer region."""
+    return logistics.order_backlog(Models(spark, source_dir).int_orders_enhanced)
+
+
+def customer_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many persons of each first-purchase month buy again later."""
+    return markets.customer_retention(fct_orders_frame(Models(spark, source_dir)))
+
+
+def city_markets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, sellers, orders and sales per city."""
+    m = Models(spark, source_dir)
+    return markets.city_markets(m.raw("customers"), m.raw("sellers"), m.stg_orders, m.stg_order_items, m.raw("geolocation"))

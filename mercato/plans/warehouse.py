@@ -14,8 +14,9 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import enrich, marts, staging
-from mercato.plans.context import run_concurrently, shared_dir, write_counted
+from mercato.operators import checks, enrich, marts, staging
+from mercato.plans.context import run_concurrently, source_job_dir, write_counted
+from mercato.sources.schemas import ORDER_STATUSES, PAYMENT_TYPES
 from mercato.sources.tables import read_table
 
 # model -> (inputs, builder); inputs are source tables for staging, stored models otherwise.
@@ -41,12 +42,27 @@ MODELS: dict[str, tuple[tuple[str, ...], Callable[..., DataFrame]]] = {
     ),
 }
 MODEL_ORDER: tuple[str, ...] = tuple(MODELS)
-
-
-def _input(spark: SparkSession, source_dir: str, out: str, name: str, built: Mapping[str, DataFrame]) -> DataFrame:
+Reader = Callable[[str], DataFrame]
+
+# Rules that the built tables should meet, in the form that ``run_checks`` takes.
+KEYS = {"fct_orders": "order_id", "dim_customers": "customer_id", "dim_products": "product_id", "dim_sellers": "seller_id"}
+WAREHOUSE_RULES: tuple[tuple[str, str, str, tuple[str, ...] | None], ...] = (
+    *[(table, key, check, None) for table, key in KEYS.items() for check in ("not_null", "unique")],
+    ("fct_orders", "customer_id", "relationships", ("dim_customers", "customer_id")),
+    ("int_order_items_enriched", "order_id", "relationships", ("fct_orders", "order_id")),
+    ("int_order_items_enriched", "product_id", "relationships", ("dim_products", "product_id")),
+    ("int_order_items_enriched", "seller_id", "relationships", ("dim_sellers", "seller_id")),
+    ("stg_payments", "order_id", "relationships", ("fct_orders", "order_id")),
+    ("stg_reviews", "order_id", "relationships", ("fct_orders", "order_id")),
+    ("fct_orders", "order_status", "accepted_values", tuple(status.upper() for status in ORDER_STATUSES)),
+    ("stg_payments", "payment_type", "accepted_values", PAYMENT_TYPES),
+)
+
+
+def _input(spark: SparkSession, read: Reader, out: str, name: str, built: Mapping[str, DataFrame]) -> DataFrame:
     if name in MODELS:
         return built[name] if name in built else spark.read.parquet(f"{out}/{name}")
-    return read_table(spark, source_dir, name)
+    return read(name)
 
 
 def _level(model: str) -> int:
@@ -54,9 +70,14 @@ def _level(model: str) -> int:
     return 1 + max((_level(i) for i in inputs if i in MODELS), default=-1)
 
 
-def build_models(spark: SparkSession, source_dir: str, out: str, names: Sequence[str], workers: int = 4) -> DataFrame:
+def build_models(
+    spark: SparkSession, source_dir: str | Reader, out: str, names: Sequence[str], workers: int = 4
+) -> DataFrame:
     """Build ``names`` in dependency order from stored upstream tables; return (model_name, rows).
 
+    The sources are Parquet tables in the folder ``source_dir``, or whatever it returns for their
+    names if it is a function.
+
     Models of the same dependency level (the seven staging tables, the two
     enriched tables, the four marts) are independent and are written as
     concurrent Spark jobs from up to ``workers`` threads.  Unknown names fail
@@ -66,12 +87,13 @@ def build_models(spark: SparkSession, source_dir: str, out: str, names: Sequence
     if unknown:
         raise ValueError(f"unknown models: {', '.join(unknown)}")
     wanted = [m for m in MODEL_ORDER if m in set(names)]
+    read = source_dir if callable(source_dir) else lambda name: read_table(spark, source_dir, name)
     built: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
 
     def build(model: str):
         inputs, builder = MODELS[model]
-        df = builder(*[_input(spark, source_dir, out, i, built) for i in inputs])
+        df = builder(*[_input(spark, read, out, i, built) for i in inputs])
         return write_counted(df, f"{out}/{model}")
 
     for level in sorted({_level(m) for m in wanted}):
@@ -82,7 +104,9 @@ def build_models(spark: SparkSession, source_dir: str, out: str, names: Sequence
     return spark.createDataFrame([(m, counts[m]) for m in wanted], "model_name string, rows bigint")
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, out: str, select: Iterable[str] | None = None) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, source_dir: str | Reader, out: str, select: Iterable[str] | None = None
+) -> DataFrame:
     """Build all thirteen models (or the ones in ``select``) under ``out``."""
     return build_models(spark, source_dir, out, list(select) if select is not None else list(MODEL_ORDER))
 
@@ -92,14 +116,24 @@ def build_selected(spark: SparkSession, source_dir: str, out: str, names: Sequen
     return build_models(spark, source_dir, out, names)
 
 
-def warehouse_dir(spark: SparkSession) -> str:
-    """Default warehouse location below the session's shared folder."""
-    return f"{shared_dir(spark)}/mercato/warehouse"
+def warehouse_tests(spark: SparkSession, out: str, fail_fast: bool = False) -> DataFrame:
+    """Test the tables stored under ``out``: filled and unique keys, foreign keys that resolve, accepted values."""
+    names = {rule[0] for rule in WAREHOUSE_RULES}
+    tables = {name: spark.read.parquet(f"{out}/{name}") for name in sorted(names)}
+    return checks.run_checks(tables, WAREHOUSE_RULES, fail_fast=fail_fast)
 
 
 def build_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build all thirteen tables into the shared warehouse folder and report their row counts."""
-    return build_warehouse(spark, source_dir, warehouse_dir(spark))
+    return build_warehouse(spark, source_dir, source_job_dir(spark, "warehouse", source_dir))
+
+
+def warehouse_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse of a source folder and test its stored tables."""
+    out = source_job_dir(spark, "tested_warehouse", source_dir)
+    build_warehouse(spark, source_dir, out)
+    return warehouse_tests(spark, out)
 
 
-__all__ = ["MODEL_ORDER", "MODELS", "build_models", "build_selected", "build_warehouse", "build_warehouse_job"]
+__all__ = ["MODEL_ORDER", "MODELS", "build_models", "build_selected", "build_warehouse", "build_warehouse_job", "warehouse_tests",
+           "warehouse_tests_job"]

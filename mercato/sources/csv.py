@@ -1,7 +1,8 @@
 """Reading raw CSV extracts, with declared or inferred column types.
 
 The extracts have a header row, quoted fields that may contain line breaks,
-and doubled quotes inside quoted text.  Reads are permissive: short rows are
+and doubled quotes inside quoted text.  A field with nothing in it is NULL; one
+with just a pair of quotes is empty text.  Reads are permissive: short rows are
 padded with NULL and nothing is dropped.
 """
 
@@ -16,6 +17,7 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "escape": '"',
     "mode": "PERMISSIVE",
+    "nullValue": "\u0000",  # what the parser gives for fields without quotes or text, so empty text must differ
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -26,6 +28,11 @@ def read_source(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).options(**CSV_OPTIONS).csv(path)
 
 
+def read_extract(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The extract ``<folder>/<table>.csv`` with the table's declared schema."""
+    return read_source(spark, f"{folder.rstrip('/')}/{table}.csv", table)
+
+
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """One extract with column types inferred from the data."""
     return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)

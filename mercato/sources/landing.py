@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +62,11 @@ def land_all(
     load_date: str | None = None,
     tables: Iterable[str] = SOURCE_TABLES,
     workers: int = 4,
+    read: Callable[[SparkSession, str, str], DataFrame] = read_table,
 ) -> DataFrame:
     """Land every source table for ``load_date`` (default today) and write a load manifest.
 
-    The date is checked before anything is written.  A table that fails does
+    ``read`` reads a table of ``source_dir``, Parquet by default.  The date is checked before anything is written.  A table that fails does
     not stop the others; tables are written as concurrent Spark jobs from up to
     ``workers`` threads.  Returns one row per table: status 'uploaded' or
     'failed', rows written (NULL when failed) and a message.  The manifest
@@ -78,7 +79,7 @@ def land_all(
 
     def land_one(table: str) -> tuple:
         try:
-            rows = land_raw(read_table(spark, source_dir, table), root, table, load_date)
+            rows = land_raw(read(spark, source_dir, table), root, table, load_date)
             return (table, "uploaded", rows, f"landed {rows} rows in {date_folder(root, table, day)}")
         except Exception as err:
             return (table, "failed", None, str(err))
@@ -111,6 +112,13 @@ def load_manifest(spark: SparkSession, results: list[tuple], root: str, load_dat
     )
 
 
+def landed_table(spark: SparkSession, root: str, table: str, load_date: str) -> DataFrame:
+    """The rows that one load of a table left, as delivered: text is not parsed."""
+    day = validate_load_date(load_date)
+    folder = spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
+    return folder.parquet(date_folder(root, table, day))
+
+
 def landed_dates(spark: SparkSession, root: str, table: str) -> list[dt.date]:
     """Load dates present for ``table``, from the folder listing."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root.rstrip('/')}/{table}")

@@ -7,6 +7,7 @@ a local-mode session without it gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -42,6 +43,12 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/mercato/{job}/{uuid.uuid4().hex}"
 
 
+def source_job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """The folder below the shared folder where a job keeps its tables for one source folder."""
+    name = hashlib.md5(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/mercato/{job}/{name}"
+
+
 def run_concurrently(tasks: Sequence[Callable[[], object]], workers: int = 4) -> list:
     """Run independent Spark actions from up to ``workers`` threads; results in task order.
 

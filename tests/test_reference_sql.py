@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows
 from tests.jobs import job
 
 NAMES = available()
-CORE = ["stg_orders", "int_orders_enhanced", "fct_orders", "source_tests"]
+CORE = ["stg_orders", "source_tests"]
 
 
 @pytest.mark.parametrize("name", NAMES)
