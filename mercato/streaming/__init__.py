@@ -1,6 +1,5 @@
 """Incremental intake of new extract files.
 
-The warehouse is a full daily rebuild; this package only offers picking up
-newly arrived extract files with Structured Streaming's file source and landing
-them, for deployments that receive extracts continuously.
+For deployments that receive extracts continuously: Structured Streaming picks up
+newly arrived files and lands them in the raw zone, beside the loads of whole days.
 """
