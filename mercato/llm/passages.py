@@ -2,9 +2,9 @@
 
 Every window of ``min_words`` words has an *anchor*, its smallest gram of a few
 words.  Neighbouring windows mostly share theirs and form a segment, and equal
-windows have equal anchors wherever they stand.  If all segments of an anchor are
-equal, they are settled as a whole.  Only where they differ, as at the ends of a
-passage, are single windows compared.
+windows have equal anchors wherever they stand.  Later copies of a whole segment are
+settled by the first one.  Single windows are only compared between first copies of
+different segments with one anchor, as at the ends of a passage.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from mercato.llm import hashing
 from mercato.llm.storage import stored
 from mercato.llm.tasks import map_arrow
 
-SPANS = "doc_id long, digest long, anchor long, content long, start int, stop int"
-FILTER_BITS = 1 << 25  # of the bitmap that picks the anchors whose windows are compared
+SPANS = "doc_id long, digest long, mark int, anchor long, content long, start int, stop int"
+FILTER_BITS = 1 << 25  # of the bitmaps that pick rows by their marks
 PART = 4096  # bytes of a bitmap that Spark builds
 
 
@@ -49,46 +49,59 @@ def word_segments(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np
 
 
 def _spans(least: int, wanted: np.ndarray | None = None):
-    """Make the function that gives the segments of each text, or the single windows of those with wanted anchors."""
+    """Make the function that gives the segments of each text, or the single windows of those with wanted marks.
+
+    A mark is a short hash of a document and the content of one of its segments.
+    """
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in hashing.text_buffers(batch.column("text")):
                 starts, ends, anchor, first, last, text = word_segments(data, offsets, least)
+                start, stop = starts[first], ends[last + least - 1]
+                content = hashing.span_hashes(hashing.BYTE[data], start, stop)
+                documents = [batch.column(c).fill_null(0).to_numpy().view(np.uint64)[row + text] for c in ("doc_id", "digest")]
+                mark = hashing.mix(content + documents[0] * hashing.MULTIPLY[0] + documents[1]).view(np.int64) & (FILTER_BITS - 1)
                 if wanted is not None:
-                    place = anchor.view(np.int64) & (FILTER_BITS - 1)
-                    some = np.flatnonzero(wanted[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                    some = np.flatnonzero(marked(wanted, mark))
                     count = (last - first + 1)[some]
                     first = np.repeat(first[some] - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    anchor, text, last = np.repeat(anchor[some], count), np.repeat(text[some], count), first
-                start, stop = starts[first], ends[last + least - 1]
-                content = hashing.span_hashes(hashing.BYTE[data], start, stop)
+                    anchor, text, mark = (np.repeat(part[some], count) for part in (anchor, text, mark))
+                    start, stop = starts[first], ends[first + least - 1]
+                    content = hashing.span_hashes(hashing.BYTE[data], start, stop)
                 of = pa.array(row + text)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(of), batch.column("digest").take(of), pa.array(anchor.view(np.int64)),
-                     pa.array(content.view(np.int64)), pa.array(start - offsets[text], pa.int32()),
+                    [batch.column("doc_id").take(of), batch.column("digest").take(of), pa.array(mark, pa.int32()),
+                     pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(start - offsets[text], pa.int32()),
                      pa.array(stop - offsets[text], pa.int32())],
-                    names=["doc_id", "digest", "anchor", "content", "start", "stop"])
+                    names=["doc_id", "digest", "mark", "anchor", "content", "start", "stop"])
     return spans
 
 
-def _bitmap(anchors: DataFrame) -> np.ndarray:
-    """A bit for each anchor, 4 MB however many there are; chance hits only cost work."""
-    place, part = F.col("anchor").bitwiseAND(FILTER_BITS - 1), 8 * PART
-    parts = anchors.groupBy(F.floor(place / part).alias("part")).agg(F.bitmap_construct_agg(place % part).alias("bits"))
+def bitmap(marks: DataFrame, column: str) -> np.ndarray:
+    """A bit for each value, 4 MB however many there are; chance hits only cost work."""
+    place, part = F.col(column).bitwiseAND(FILTER_BITS - 1), 8 * PART
+    parts = marks.groupBy(F.floor(place / part).alias("part")).agg(F.bitmap_construct_agg(place % part).alias("bits"))
     bits = np.zeros((FILTER_BITS // part, PART), np.uint8)
     for row in parts.toLocalIterator():
         bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.ravel()
 
 
+def marked(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether the bit of each value is set."""
+    place = values & (FILTER_BITS - 1)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def _later(spans: DataFrame) -> DataFrame:
     """The spans whose content also stands in an earlier document."""
     place = F.struct("doc_id", "digest")
+    whole = F.struct("doc_id", "digest", "start", "stop")  # all columns, so that Spark can use one shuffle twice
     repeated = spans.groupBy("content").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("content")
     spans = spans.join(repeated, "content")
-    first = spans.groupBy("content").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-    return spans.join(first.where("earliest < latest").select("content", "earliest"), "content").where(
-        place > F.col("earliest")).select("doc_id", "digest", "start", "stop")
+    first = spans.groupBy("content").agg(F.min(whole).alias("earliest"))
+    return spans.join(first, "content").where(
+        place > F.struct("earliest.doc_id", "earliest.digest")).select("doc_id", "digest", "start", "stop")
 
 
 def repeated_passages(texts: DataFrame, min_words: int = 50) -> DataFrame:
@@ -102,7 +115,14 @@ def repeated_passages(texts: DataFrame, min_words: int = 50) -> DataFrame:
     anchors = stored(
         segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
         .where("n > 1").select("anchor", (F.col("low") < F.col("high")).alias("differ")), "passage-anchors")
-    differing = anchors.where("differ").select("anchor")
-    windows = map_arrow(texts, _spans(min_words, _bitmap(differing)), SPANS)
-    found = _later(segments.join(anchors.where("not differ"), "anchor")).union(_later(stored(windows, "passage-windows")))
+    firsts = stored(
+        segments.join(anchors, "anchor").groupBy("anchor", "content")
+        .agg(F.min(F.struct("doc_id", "digest", "mark")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("differ").alias("differ")),
+        "first-segments")
+    place = F.struct("doc_id", "digest")
+    copies = segments.join(firsts.where("n > 1").select("anchor", "content", "first"), ["anchor", "content"]).where(
+        place > F.struct("first.doc_id", "first.digest")).select("doc_id", "digest", "start", "stop")
+    windows = map_arrow(texts, _spans(min_words, bitmap(firsts.where("differ").select("first.mark"), "mark")), SPANS)
+    windows = stored(windows.select("doc_id", "digest", "content", "start", "stop"), "passage-windows")
+    found = copies.union(_later(windows))
     return found.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
