@@ -31,12 +31,16 @@ CHANCE = 5  # words; a shorter repeated piece of a line may go on from a passage
 SMALLEST = np.int64(np.iinfo(np.int64).max)
 
 
-def shortest_windows(sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last lines of the shortest runs of size ``least`` that start at, or end at, each line."""
+def shortest_windows(sizes: np.ndarray, of_doc: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last lines of the shortest runs of size ``least`` that start at, or end at, each line.
+
+    ``of_doc`` is where the lines of each document begin, and the end; runs do not leave their document.
+    """
     total = np.concatenate([[0], np.cumsum(sizes)])
     last = np.searchsorted(total, total[:-1] + least) - 1
     first = np.searchsorted(total, total[1:] - least, "right") - 1
-    starts, ends = np.flatnonzero(last < len(sizes)), np.flatnonzero(first >= 0)
+    lines = np.diff(of_doc)
+    starts, ends = np.flatnonzero(last < np.repeat(of_doc[1:], lines)), np.flatnonzero(first >= np.repeat(of_doc[:-1], lines))
     pairs = np.unique(np.concatenate([starts * len(sizes) + last[starts], first[ends] * len(sizes) + ends]))
     return pairs // max(len(sizes), 1), pairs % max(len(sizes), 1)
 
@@ -55,19 +59,16 @@ def _windows(least: int, in_bytes: bool = False):
                 lines = hashing.span_hashes(hashing.BYTE[data], starts, ends)
                 ranks = np.where(words > 0, lines.view(np.int64), SMALLEST)
                 sizes = np.where(words > 0, ends - starts, 0) if in_bytes else words
-                found = []
-                for doc in np.flatnonzero(np.add.reduceat(np.append(sizes, 0), of_doc[:-1]) >= least):
-                    a, b = of_doc[doc], of_doc[doc + 1]
-                    first, last = shortest_windows(sizes[a:b], least)
+                first, last = shortest_windows(sizes, of_doc, least)
+                if len(first):
                     bounds = np.stack([first, last + 1], 1).ravel()
-                    smallest = np.minimum.reduceat(np.append(ranks[a:b], SMALLEST), bounds)[::2]
-                    content = hashing.span_hashes(lines[a:b], first, last + 1)
-                    found.append((np.full(len(first), row + doc), smallest, content.view(np.int64), first, last))
-                if found:
-                    doc, smallest, content, first, last = map(np.concatenate, zip(*found))
+                    smallest = np.minimum.reduceat(np.append(ranks, SMALLEST), bounds)[::2]
+                    content = hashing.span_hashes(lines, first, last + 1)
+                    doc = np.searchsorted(of_doc, first, "right") - 1
+                    of = pa.array(row + doc)
                     yield pa.RecordBatch.from_arrays([
-                        batch.column("doc_id").take(pa.array(doc)), batch.column("digest").take(pa.array(doc)),
-                        pa.array(smallest), pa.array(content), pa.array(first, pa.int32()), pa.array(last, pa.int32()),
+                        batch.column("doc_id").take(of), batch.column("digest").take(of), pa.array(smallest),
+                        pa.array(content.view(np.int64)), pa.array(first - of_doc[doc], pa.int32()), pa.array(last - of_doc[doc], pa.int32()),
                     ], names=["doc_id", "digest", "fingerprint", "content", "first", "last"])
     return windows
 
