@@ -113,13 +113,40 @@ def dataset_quality_score_job(spark: SparkSession, source_dir: str) -> DataFrame
     return profiling.dataset_score(profiling.quality_scores(*_null_and_duplicates(spark, source_dir)))
 
 
+def _store_profiles(tables: dict[str, DataFrame], out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the column statistics and repeated rows of the tables under ``out`` and read them back."""
+    spark, keys = next(iter(tables.values())).sparkSession, ["table_name", "column_name"]
+    columns = profiling.over_tables(profiling.column_profile, tables)
+    numeric = profiling.numeric_profile(tables)
+    if numeric is not None:
+        columns = columns.join(numeric, keys, "left")
+    dups = profiling.over_tables(profiling.duplicate_profile, tables)
+    run_concurrently(
+        [
+            lambda: columns.orderBy(*keys).coalesce(1).write.mode("overwrite").json(f"{out}/columns"),
+            lambda: dups.orderBy("table_name").coalesce(1).write.mode("overwrite").json(f"{out}/duplicates"),
+        ]
+    )
+    return spark.read.schema(columns.schema).json(f"{out}/columns"), spark.read.schema(dups.schema).json(f"{out}/duplicates")
+
+
+def _damage(df: DataFrame) -> str | None:
+    """What goes wrong when all of a table is read, None if nothing does."""
+    try:
+        df.write.format("noop").mode("overwrite").save()
+        return None
+    except Exception as err:
+        return str(err)
+
+
 def profile_sources(
     spark: SparkSession, source_dir: str, out: str, tables=SOURCE_TABLES, generated_at: dt.datetime | None = None
 ) -> DataFrame:
     """Profile the sources, score their quality and save the profile under ``out``.
 
-    Unreadable tables are skipped and listed in ``out/skipped``; the job fails
-    only when no table could be read.  Saved, as JSON ordered by table name:
+    Unreadable tables are skipped and listed in ``out/skipped``, also those with a
+    damaged file that shows only when their rows are read; the job fails only when no
+    table could be read.  Saved, as JSON ordered by table name:
     ``columns`` (per-column statistics) and ``duplicates``, computed once from
     the sources; then ``tables`` (per-table summary), ``dataset`` (score and
     generation time) and ``issues``, derived from the stored profile.  Returns
@@ -139,21 +166,14 @@ def profile_sources(
         raise RuntimeError(f"no source table could be profiled under {source_dir}")
     stamp = generated_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
-    keys = ["table_name", "column_name"]
-    columns = profiling.over_tables(profiling.column_profile, readable)
-    numeric = profiling.numeric_profile(readable)
-    if numeric is not None:
-        columns = columns.join(numeric, keys, "left")
-    dups = profiling.over_tables(profiling.duplicate_profile, readable)
-    run_concurrently(
-        [
-            lambda: columns.orderBy(*keys).coalesce(1).write.mode("overwrite").json(f"{out}/columns"),
-            lambda: dups.orderBy("table_name").coalesce(1).write.mode("overwrite").json(f"{out}/duplicates"),
-        ]
-    )
-
-    stored_columns = spark.read.schema(columns.schema).json(f"{out}/columns")
-    stored_dups = spark.read.schema(dups.schema).json(f"{out}/duplicates")
+    try:
+        stored_columns, stored_dups = _store_profiles(readable, out)
+    except Exception:
+        damaged = {name: damage for name, df in readable.items() if (damage := _damage(df))}
+        if not damaged or len(damaged) == len(readable):
+            raise
+        skipped += damaged.items()
+        stored_columns, stored_dups = _store_profiles({n: df for n, df in readable.items() if n not in damaged}, out)
     nulls = stored_columns.select("table_name", "column_name", "null_percentage")
     return write_profile(
         spark,
