@@ -28,6 +28,7 @@ from mercato.llm.tasks import map_arrow, ship_package
 
 WINDOWS = "doc_id long, digest long, fingerprint long, content long, first int, last int"
 CHANCE = 5  # words; a shorter repeated piece of a line may go on from a passage by chance
+SOME = 200  # texts that are cut together
 SMALLEST = np.int64(np.iinfo(np.int64).max)
 
 
@@ -162,7 +163,13 @@ def _is_marked(bits: np.ndarray):
     return is_marked
 
 
-def _cut(texts: pa.Array, lines: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+def _cut(*columns: pa.Array) -> pa.Array:
+    """Cut some texts at a time, so that few of them are Python objects at once."""
+    return pa.concat_arrays([_cut_some(*[column.slice(at, SOME) for column in columns])
+                             for at in range(0, max(len(columns[0]), 1), SOME)])
+
+
+def _cut_some(texts: pa.Array, lines: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
     found, counts = texts.to_pylist(), [0] * len(texts)
     for i in np.flatnonzero(lines.is_valid().to_numpy(zero_copy_only=False)):
         if found[i] is not None:
