@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm import hashing
-from mercato.llm.passages import bitmap, marked, repeated_passages
+from mercato.llm.passages import repeated_passages
 from mercato.llm.storage import stored
 from mercato.llm.tasks import map_arrow, ship_package
 
@@ -157,12 +157,6 @@ def cut(text: str, lines: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
     return b"\n".join(kept).decode(), removed
 
 
-def _is_marked(bits: np.ndarray):
-    def is_marked(digests: pa.Array) -> pa.Array:
-        return pa.array(marked(bits, digests.to_numpy()))
-    return is_marked
-
-
 def _cut(*columns: pa.Array) -> pa.Array:
     """Cut some texts at a time, so that few of them are Python objects at once."""
     return pa.concat_arrays([_cut_some(*[column.slice(at, SOME) for column in columns])
@@ -196,15 +190,12 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         parts[0].union(parts[1]).groupBy(F.col("doc_id").alias("found_id"), F.col("digest").alias("found_digest"))
         .agg(F.flatten(F.collect_list("lines")).alias("lines"), F.flatten(F.collect_list("spans")).alias("spans")),
         "repeats")
-    # Only texts that may lose something are shuffled to meet what they lose.
-    touched = F.arrow_udf(_is_marked(bitmap(found, "found_digest")), "boolean")("digest")
-    keyed = keyed.withColumn("touched", touched)
-    joined = keyed.where("touched").join(
+    joined = keyed.join(
         found, F.col("row.doc_id").eqNullSafe(F.col("found_id")) & (F.col("digest") == F.col("found_digest")), "left")
     left = F.arrow_udf(_cut, "text string, n_removed int")("row.text", "lines", "spans.start", "spans.stop")
-    changed = joined.select("row", left.alias("left")).select("row", "left.text", F.coalesce("left.n_removed", F.lit(0)).alias("n_removed"))
-    cleaned = changed.union(keyed.where("not touched").select("row", "row.text", F.lit(0)))
-    return cleaned.select("row", "text", F.coalesce(F.size(F.split("row.text", "\n")), F.lit(0)).alias("n_lines"), "n_removed")
+    return joined.select("row", left.alias("left")).select(
+        "row", F.col("left.text").alias("text"), F.coalesce(F.size(F.split("row.text", "\n")), F.lit(0)).alias("n_lines"),
+        F.coalesce("left.n_removed", F.lit(0)).alias("n_removed"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from mercato.llm.storage import stored
 from mercato.llm.tasks import map_arrow
 
 SPANS = "doc_id long, digest long, mark int, anchor long, content long, start int, stop int"
-FILTER_BITS = 1 << 25  # of the bitmaps that pick rows by their marks
+FILTER_BITS = 1 << 25  # of the bitmap that picks segments by their marks
 PART = 4096  # bytes of a bitmap that Spark builds
 
 
@@ -62,7 +62,7 @@ def _spans(least: int, wanted: np.ndarray | None = None):
                 documents = [batch.column(c).fill_null(0).to_numpy().view(np.uint64)[row + text] for c in ("doc_id", "digest")]
                 mark = hashing.mix(content + documents[0] * hashing.MULTIPLY[0] + documents[1]).view(np.int64) & (FILTER_BITS - 1)
                 if wanted is not None:
-                    some = np.flatnonzero(marked(wanted, mark))
+                    some = np.flatnonzero(wanted[mark >> 3] >> (mark & 7).astype(np.uint8) & 1)
                     count = (last - first + 1)[some]
                     first = np.repeat(first[some] - np.cumsum(count) + count, count) + np.arange(count.sum())
                     anchor, text, mark = (np.repeat(part[some], count) for part in (anchor, text, mark))
@@ -77,9 +77,9 @@ def _spans(least: int, wanted: np.ndarray | None = None):
     return spans
 
 
-def bitmap(marks: DataFrame, column: str) -> np.ndarray:
-    """A bit for each value, 4 MB however many there are; chance hits only cost work."""
-    place, part = F.col(column).bitwiseAND(FILTER_BITS - 1), 8 * PART
+def _bitmap(marks: DataFrame) -> np.ndarray:
+    """A bit for each mark, 4 MB however many there are; chance hits only cost work."""
+    place, part = F.col("mark").bitwiseAND(FILTER_BITS - 1), 8 * PART
     parts = marks.groupBy(F.floor(place / part).alias("part")).agg(F.bitmap_construct_agg(place % part).alias("bits"))
     bits = np.zeros((FILTER_BITS // part, PART), np.uint8)
     for row in parts.toLocalIterator():
@@ -87,12 +87,6 @@ def bitmap(marks: DataFrame, column: str) -> np.ndarray:
     return bits.ravel()
 
 
-def marked(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Whether the bit of each value is set."""
-    place = values & (FILTER_BITS - 1)
-    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def _later(spans: DataFrame) -> DataFrame:
     """The spans whose content also stands in an earlier document."""
     place = F.struct("doc_id", "digest")
@@ -122,7 +116,7 @@ def repeated_passages(texts: DataFrame, min_words: int = 50) -> DataFrame:
     place = F.struct("doc_id", "digest")
     copies = segments.join(firsts.where("n > 1").select("anchor", "content", "first"), ["anchor", "content"]).where(
         place > F.struct("first.doc_id", "first.digest")).select("doc_id", "digest", "start", "stop")
-    windows = map_arrow(texts, _spans(min_words, bitmap(firsts.where("differ").select("first.mark"), "mark")), SPANS)
+    windows = map_arrow(texts, _spans(min_words, _bitmap(firsts.where("differ").select("first.mark"))), SPANS)
     windows = stored(windows.select("doc_id", "digest", "content", "start", "stop"), "passage-windows")
     found = copies.union(_later(windows))
     return found.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
