@@ -18,17 +18,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.llm import hashing
 from mercato.llm.storage import stored
 from mercato.llm.tasks import map_arrow
 
-SEGMENTS = "doc_id long, anchor long, content long, first int, last int, twice boolean"
-CANDIDATES = "doc_id long, anchor long, first int, last int, settled boolean"
-SUFFIXES = "doc_id long, anchor long, first int, suffix binary"
-RUNS = "doc_id long, first int, last int"
+SEGMENTS = "doc long, digest long, anchor long, content long, first int, last int, twice boolean"
+CANDIDATES = "doc long, digest long, anchor long, first int, last int, settled boolean"
+SUFFIXES = "doc long, digest long, anchor long, first int, suffix binary"
+RUNS = "doc long, digest long, first int, last int"
+DOCUMENT = ["doc", "digest"]  # what tells documents apart: their id, never null, and a hash of their text
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -71,22 +72,34 @@ def _segments(length: int, gram: int):
                 content = hashing.span_hashes(hashing.BYTE[data], first, last + length)
                 start = offsets[text]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").take(pa.array(row + text)), pa.array(anchor.view(np.int64)),
+                    *batch.select(DOCUMENT).take(pa.array(row + text)).columns, pa.array(anchor.view(np.int64)),
                     pa.array(content.view(np.int64)), pa.array(first - start, pa.int32()),
                     pa.array(last - start, pa.int32()), pa.array(twice)],
-                    names=["doc_id", "anchor", "content", "first", "last", "twice"])
+                    names=[*DOCUMENT, "anchor", "content", "first", "last", "twice"])
     return segments
 
 
+def new_place(rows: pa.RecordBatch | pa.Table, columns: list[str]) -> np.ndarray:
+    """Which rows differ from the one before in any of the columns."""
+    new = np.zeros(len(rows), bool)
+    new[:1] = True
+    for column in columns:
+        values = rows[column].to_numpy()
+        new[1:] |= values[1:] != values[:-1]
+    return new
+
+
 def compare_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Settle sorted segments that equal the one before; pass on those whose anchor has other contents or stands twice.
 
     Anchors at the edge of a batch may go on in the next one, or in the next
-    partition, so their segments are passed on as well.
+    partition, so their segments are passed on as well.  A segment in the same
+    place as the one before comes from a repeated row and is left out.
     """
     for batch in batches:
         if not len(batch):
             continue
+        batch = batch.take(pa.array(np.flatnonzero(new_place(batch, [*DOCUMENT, "anchor", "first"]))))
         anchor, content = batch.column("anchor").to_numpy(), batch.column("content").to_numpy()
         new_anchor = np.ones(len(anchor), bool)
         new_anchor[1:] = anchor[1:] != anchor[:-1]
@@ -96,9 +109,9 @@ def compare_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         contents = np.bincount(group, weights=new)
         contents[[0, -1]] = 2
         rows = np.flatnonzero(~new | (contents[group] > 1) | batch.column("twice").to_numpy(zero_copy_only=False))
-        found = batch.select(["doc_id", "anchor", "first", "last"]).take(pa.array(rows))
+        found = batch.select([*DOCUMENT, "anchor", "first", "last"]).take(pa.array(rows))
         yield pa.RecordBatch.from_arrays([*found.columns, pa.array(~new[rows])],
-                                         names=["doc_id", "anchor", "first", "last", "settled"])
+                                         names=[*DOCUMENT, "anchor", "first", "last", "settled"])
 
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,8 +119,8 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packer = zstandard.ZstdCompressor()
     for batch in batches:
         packed = [packer.compress((text or "").encode()) for text in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())],
-                                         names=["doc_id", "packed"])
+        yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", *DOCUMENT]).columns, pa.array(packed, pa.binary())],
+                                         names=["doc_id", *DOCUMENT, "packed"])
 
 
 def _suffixes(length: int):
@@ -115,22 +128,23 @@ def _suffixes(length: int):
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
-            docs, anchors, starts, texts = [], [], [], []
-            for row in batch.to_pylist():
+            rows, anchors, starts, texts = [], [], [], []
+            for i, row in enumerate(batch.select(["packed", "runs"]).to_pylist()):
                 text = unpacker.decompress(row["packed"])
                 for run in row["runs"]:
-                    docs.append(row["doc_id"])
+                    rows.append(i)
                     anchors.append(run["anchor"])
                     starts.append(run["first"])
                     texts.append(text[run["first"]:run["last"] + length])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(anchors, pa.int64()), pa.array(starts, pa.int32()),
-                 pa.array(texts, pa.binary())], names=["doc_id", "anchor", "first", "suffix"])
+                [*batch.select(DOCUMENT).take(pa.array(rows, pa.int64())).columns, pa.array(anchors, pa.int64()),
+                 pa.array(starts, pa.int32()), pa.array(texts, pa.binary())], names=[*DOCUMENT, "anchor", "first", "suffix"])
     return suffixes
 
 
 def repeated_windows(rows: pa.Table, length: int) -> pa.RecordBatch:
     """Runs of windows that occur in an earlier one of the suffixes with the same anchor, which come in document order."""
+    rows = rows.take(pa.array(np.flatnonzero(new_place(rows, [*DOCUMENT, "anchor", "first"]))))
     texts = rows["suffix"].to_pylist()
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -148,8 +162,8 @@ def repeated_windows(rows: pa.Table, length: int) -> pa.RecordBatch:
     first, last = place[np.append(0, breaks + 1)] if len(place) else place, place[np.append(breaks, -1)] if len(place) else place
     at = rows["first"].to_numpy()
     return pa.RecordBatch.from_arrays(
-        [rows["doc_id"].combine_chunks().take(pa.array(row[first])), pa.array(at[row[first]] + within[first], pa.int32()),
-         pa.array(at[row[last]] + within[last], pa.int32())], names=["doc_id", "first", "last"])
+        [*[rows[c].combine_chunks().take(pa.array(row[first])) for c in DOCUMENT], pa.array(at[row[first]] + within[first], pa.int32()),
+         pa.array(at[row[last]] + within[last], pa.int32())], names=[*DOCUMENT, "first", "last"])
 
 
 def _windows(length: int):
@@ -169,7 +183,7 @@ def _windows(length: int):
 
 
 def _cut(length: int):
-    """Make the function that removes all found windows from each text."""
+    """Make the function that removes all found windows from each text, and all of a repeated row's."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
@@ -177,7 +191,10 @@ def _cut(length: int):
             for row in batch.to_pylist():
                 text = unpacker.decompress(row["packed"])
                 kept, end, removed, spans = [], 0, 0, 0
-                for first, last in sorted((r["first"], r["last"]) for r in row["runs"] or ()):
+                runs = sorted((r["first"], r["last"]) for r in row["runs"] or ())
+                if row["again"] and len(text) >= length:
+                    runs = [(0, len(text) - length)]
+                for first, last in runs:
                     stop = min(last + length, len(text))
                     if first > end or not spans:
                         kept.append(text[end:first])
@@ -188,7 +205,7 @@ def _cut(length: int):
                 kept.append(text[end:])
                 rows.append((row["doc_id"], len(text), removed, spans, b"".join(kept)))
             columns = zip(*rows) if rows else [[]] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            kinds = [*[pa.int64()] * 4, pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)],
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
     return cut
@@ -196,15 +213,15 @@ def _cut(length: int):
 
 def _in_large_groups(suffixes: DataFrame, length: int) -> DataFrame:
     """Repeated windows of anchors with too many suffixes for one task: one row per window, first places by aggregate."""
-    place = F.struct("doc_id", "start")
+    place = F.struct(*DOCUMENT, "start")
     windows = suffixes.select(
-        "doc_id", "first", "suffix", F.explode(F.sequence(F.lit(0), F.octet_length("suffix") - length)).alias("i")
-    ).select("doc_id", (F.col("first") + F.col("i")).alias("start"),
+        *DOCUMENT, "first", "suffix", F.explode(F.sequence(F.lit(0), F.octet_length("suffix") - length)).alias("i")
+    ).select(*DOCUMENT, (F.col("first") + F.col("i")).alias("start"),
              F.substring("suffix", F.col("i") + 1, F.lit(length)).alias("window"))
     earliest = stored(windows.groupBy("window").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n"))
                       .where("n > 1").drop("n"), "first-places")
     return windows.join(earliest, "window").where(place > F.col("earliest")).select(
-        "doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
+        *DOCUMENT, F.col("start").alias("first"), F.col("start").alias("last"))
 
 
 def without_earlier_strings(docs: DataFrame, length: int = 100, gram: int = 32, group: int = 20_000) -> DataFrame:
@@ -214,32 +231,35 @@ def without_earlier_strings(docs: DataFrame, length: int = 100, gram: int = 32,
     (maximal removed runs) and ``kept``, the remaining bytes.  Texts are UTF-8
     bytes, null counts as empty.  Earlier means a smaller doc_id, or the same
     document further up; overlaps count, and strings are judged on the input.
-    Rows that share a doc_id are read as one document: what is found in one is cut
-    from all.  Anchors with more than ``group`` different suffixes are compared by
-    an aggregate over their windows, with the same result.
+    Rows that share a doc_id come in the order of a hash of their text, a null id
+    before all others.  Of equal rows one counts as the first, and the others lose
+    all they have, unless that is shorter than ``length``.  Anchors with more than
+    ``group`` different suffixes are compared by an aggregate over their windows,
+    with the same result.
     """
-    docs = docs.select("doc_id", "text")
-    order = ["anchor", "content", "doc_id", "first"]
+    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(-2**63)).alias("doc"),
+                       F.xxhash64(F.coalesce("text", F.lit("")), F.col("doc_id").isNull()).alias("digest"), "text")
+    order = ["anchor", "content", *DOCUMENT, "first"]
     segments = map_arrow(docs, _segments(length, gram), SEGMENTS)
     candidates = stored(map_arrow(segments.repartitionByRange(*order).sortWithinPartitions(*order), compare_sorted,
                                   CANDIDATES), "suffix-candidates")
-    packed = map_arrow(docs, pack, "doc_id long, packed binary")
+    packed = map_arrow(docs, pack, "doc_id long, doc long, digest long, packed binary")
 
-    unsettled = candidates.where("not settled").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "first", "last")).alias("runs")).withColumnRenamed("doc_id", "found_in")
-    with_text = packed.join(unsettled, F.col("doc_id").eqNullSafe(F.col("found_in"))).drop("found_in")
-    suffixes = stored(map_arrow(with_text, _suffixes(length), SUFFIXES), "suffixes")
+    unsettled = candidates.where("not settled").groupBy(*DOCUMENT).agg(
+        F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
+    suffixes = stored(map_arrow(packed.join(unsettled, DOCUMENT), _suffixes(length), SUFFIXES), "suffixes")
     large = stored(suffixes.groupBy("anchor").count().where(F.col("count") > group).select("anchor"), "large-anchors")
     sorted_suffixes = suffixes.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions(
-        "anchor", "doc_id", "first")
-    compared = map_arrow(sorted_suffixes.select("doc_id", "anchor", "first", "suffix"), _windows(length), RUNS)
+        "anchor", *DOCUMENT, "first")
+    compared = map_arrow(sorted_suffixes.select(*DOCUMENT, "anchor", "first", "suffix"), _windows(length), RUNS)
     rest = _in_large_groups(suffixes.join(large, "anchor", "left_semi"), length)
 
-    runs = candidates.where("settled").select("doc_id", "first", "last").union(compared).union(rest)
-    by_doc = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs")).withColumnRenamed(
-        "doc_id", "found_in")
-    return map_arrow(packed.join(by_doc, F.col("doc_id").eqNullSafe(F.col("found_in")), "left").drop("found_in"),
-                     _cut(length), RESULT)
+    runs = candidates.where("settled").select(*DOCUMENT, "first", "last").union(compared).union(rest)
+    by_doc = runs.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    # Equal rows meet in this join, where they are numbered.
+    copy = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy(*DOCUMENT))
+    found = packed.join(by_doc, DOCUMENT, "left").select("doc_id", "packed", "runs", (copy > 1).alias("again"))
+    return map_arrow(found, _cut(length), RESULT)
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -41,9 +41,23 @@ def test_whole_documents(spark, sf0001):
     assert got == expected([r.text for r in rows], 100)
 
 
-def test_null_and_repeated_ids_and_empty_table(spark):
-    text = "abcdefghij" * 3
-    docs = documents(spark, [text, text, text, text], doc_id=[None, 1, 1, None]).selectExpr("*", "1 as anchor", "2 as first")
-    got = sorted((r.doc_id is None, r.n_removed) for r in without_earlier_strings(docs, 20, 8).collect())
-    assert got[0][1] == got[1][1] == 30 and len(got) == 4
-    assert without_earlier_strings(docs.limit(0)).count() == 0
+@pytest.mark.parametrize("group", [20_000, 1])
+def test_null_and_repeated_ids_keep_one_text(spark, group):
+    text, other = "abcdefghij" * 3, "0123456789" * 2 + "klmnopqrstuvwxyz"
+    docs = documents(spark, [text, text, text, text, other, other, "short", "short", other + text],
+                     doc_id=[None, 1, 1, None, 5, 5, 6, 6, 7]).selectExpr("*", "1 as anchor", "2 as first", "3 as digest", "4 as doc")
+    got = sorted((r.doc_id or 0, r.n_removed, r.n_spans, bytes(r.kept).decode())
+                 for r in without_earlier_strings(docs, 20, 8, group).collect())
+    # The text repeats itself from its tenth byte on.
+    assert got[:4] == [(0, 20, 1, text[:10]), (0, 30, 1, ""), (1, 30, 1, ""), (1, 30, 1, "")]
+    assert got[4:] == [(5, 0, 0, other), (5, 36, 1, ""), (6, 0, 0, "short"), (6, 0, 0, "short"), (7, 66, 1, "")]
+
+
+def test_equal_ids_with_different_texts(spark):
+    passage = "a passage that both of them share, word by word"
+    docs = documents(spark, [passage + " one", "two " + passage, "clean and short"], doc_id=[3, 3, 3])
+    assert sorted(r.n_removed for r in without_earlier_strings(docs, 20, 8).collect()) == [0, 0, len(passage)]
+
+
+def test_empty_table(spark):
+    assert without_earlier_strings(documents(spark, [])).count() == 0
