@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.workspace import job_dir
@@ -45,11 +45,10 @@ SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
 LEDGER = f"blob string, kind string, version int, spans {SPAN}"
 
 
-def find_spans(text: Column, rule: Rule, rank: int) -> Column:
-    """Leftmost non-overlapping matches as (start, rank, kind, end), in code points with an exclusive end.
+def match_sizes(text: Column, rule: Rule) -> Column:
+    """For each leftmost non-overlapping match: the ``gap`` of text before it, its ``size``, and that of its ``secret``.
 
-    The text is split at the matches; a match starts after all pieces and
-    matches before it.
+    In code points.  The text is split at the matches, so gaps and sizes add up to positions.
     """
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
@@ -57,18 +56,29 @@ def find_spans(text: Column, rule: Rule, rank: int) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("size"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.secret_group)), F.length).alias("secret"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    return F.when(text.rlike(rule.hint), F.filter(parts, lambda part: part["size"].isNotNull()))
 
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + part["gap"]
-        end = begin + F.coalesce(part["size"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"),
-                        end.alias("end"))
-        return F.struct(end.alias("at"), F.when(part["secret"] >= rule.least, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).cast(SPAN).alias("spans"))
 
-    found = F.aggregate(parts, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(rule.hint), found).otherwise(F.array().cast(SPAN))
+def find_spans(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Spans of every text (blob, text, known) by the rules that are not ``known`` yet: a ledger row for each.
+
+    Running sums over the matches of a text give their positions, so the work
+    grows with their number.  They stay in the partition of their blob.
+    """
+    scans = F.array(*[
+        F.when(~F.array_contains("known", F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"))),
+               F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"), F.lit(rank).alias("rank"),
+                        F.lit(r.least).alias("least"), match_sizes(F.col("text"), r).alias("matches")))
+        for rank, r in enumerate(rules)
+    ])
+    matches = texts.select("blob", F.explode(scans).alias("scan")).where("scan is not null").select(
+        "blob", "scan.kind", "scan.version", "scan.rank", "scan.least",
+        F.posexplode_outer("scan.matches").alias("place", "match"))
+    so_far = Window.partitionBy("blob", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("match.gap") + F.col("match.size")).over(so_far).cast("int")
+    span = F.struct((F.col("end") - F.col("match.size")).alias("start"), "rank", "kind", "end")
+    return matches.withColumn("end", end).groupBy("blob", "kind", "version").agg(
+        F.sort_array(F.collect_list(F.when(F.col("match.secret") >= F.col("least"), span))).alias("spans"))
 
 
 def scan_versions(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -92,14 +102,7 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
     known = ledger.groupBy("blob").agg(F.collect_set(F.struct("kind", "version")).alias("known"))
     unseen = contents.join(known, "blob", "left").withColumn("known", F.coalesce("known", F.array().cast(
         "array<struct<kind:string,version:int>>"))).where(F.size(F.array_except(current, "known")) > 0)
-    scans = F.array(*[
-        F.when(~F.array_contains("known", F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"))),
-               F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"),
-                        find_spans(F.col("text"), r, rank).alias("spans")))
-        for rank, r in enumerate(rules)
-    ])
-    unseen.select("blob", F.explode(scans).alias("scan")).where("scan is not null").select(
-        "blob", "scan.*").write.mode("append").parquet(ledger_path)
+    find_spans(unseen, rules).write.mode("append").parquet(ledger_path)
 
     found = (
         spark.read.schema(LEDGER).parquet(ledger_path)
