@@ -10,7 +10,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.operators import history
+from mercato.operators import history, marts, staging
+from tests.fixtures import frame
 
 DAYS = [dt.date(2018, 1, day) for day in range(1, 6)]
 
@@ -84,3 +85,28 @@ def test_adding_loads_one_by_one_gives_the_same_history(spark, tmp_path):
     assert found(table) == PERIODS
     with pytest.raises(ValueError):
         history.add_load(table, loads, "key", ["class"], DAYS[1])
+
+
+def test_seller_classes_of_many_loads_equal_the_dimension_of_each(spark):
+    rng = random.Random(2)
+    times = [None, "unknown", *[f"{day} {hour}" for day in DAYS for hour in ("00:00:00", "17:30:00")]]
+    headers = [{"order_id": rng.choice([None, *[f"o{n}" for n in range(60)]]), "order_purchase_timestamp": rng.choice(times),
+                "order_status": rng.choice([*["delivered"] * 9, "shipped"]), "order_delivered_customer_date": f"2018-02-0{rng.randint(1, 9)}",
+                "order_estimated_delivery_date": "2018-02-09"} for _ in range(90)]
+    lines = [{"order_id": f"o{rng.randint(0, 70)}", "order_item_id": 1, "product_id": "p", "seller_id": rng.choice(["s1", "s2", "s3", "s4", None]),
+              "price": rng.choice([None, 10.0, 900.0, 9000.0])} for _ in range(100)]
+    reviews = [{"order_id": f"o{rng.randint(0, 60)}", "review_id": "r", "review_score": rng.randint(1, 5)} for _ in range(60)]
+    sellers = staging.stg_sellers(frame(spark, "sellers", [{"seller_id": f"s{n}"} for n in (1, 2, 3, 4, 5, 5)]))
+    orders, items = staging.stg_orders(frame(spark, "order_headers", headers)), staging.stg_order_items(frame(spark, "order_items", lines))
+    reviews, products = staging.stg_reviews(frame(spark, "order_reviews", reviews)), staging.stg_products(frame(spark, "products", []))
+    found = marts.seller_classes_by_load(sellers, orders, items, reviews, DAYS)
+    got = found.collect()
+    for day in DAYS:
+        bought = F.col("order_purchase_timestamp")
+        loaded = orders.where(bought.isNull() | (bought < F.lit(day).cast("timestamp_ntz")))
+        whole = marts.dim_sellers(sellers, products, loaded, items.join(loaded, "order_id", "left_semi"), reviews)
+        expected = whole.select("seller_id", "seller_tier", "delivery_performance").collect()
+        assert sorted(map(str, expected)) == sorted(str(r).replace(f", load_date={day!r}", "") for r in got if r.load_date == day)
+    assert len({(r.seller_tier, r.delivery_performance) for r in got}) > 3
+    scans = found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD")
+    assert scans == 4  # each table once, however many loads there are
