@@ -4,9 +4,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from mercato.plans import warehouse
-from mercato.plans.context import Models
+from mercato.plans.context import Models, write_table
 from mercato.plans.models import dim_customers_frame, dim_products_frame, dim_sellers_frame, fct_orders_frame
 
 
@@ -81,3 +82,20 @@ def test_rerun_gives_the_same_tables(spark, sf0001):
     first = {n: contents(n) for n in names}
     warehouse.build_warehouse(spark, sf0001, out)
     assert {n: contents(n) for n in names} == first
+
+
+@pytest.mark.parametrize(("frame", "shuffles"), [(dim_products_frame, 4), (dim_sellers_frame, 9)])
+def test_lines_are_shuffled_once_for_their_orders(spark, sf0001, frame, shuffles):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as for tables that are too large to broadcast
+    try:
+        plan = frame(Models(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert plan.count("Exchange hashpartitioning(") == shuffles
+
+
+def test_stored_ids_take_little_more_than_half_their_text(spark, tmp_path):
+    write_table(spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("id")).coalesce(1), f"{tmp_path}/ids")
+    assert sum(file.stat().st_size for file in (tmp_path / "ids").glob("*.parquet")) < 0.65 * 32 * 20_000
