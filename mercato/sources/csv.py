@@ -39,9 +39,13 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_extract(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV extract in the same dialect (header, quoted, doubled quotes)."""
+    """Write ``df`` as a CSV extract in the same dialect (header, quoted, doubled quotes).
+
+    The files are compressed.  Readers take a whole file at a time in any case, as quoted text may hold line breaks.
+    """
     (
         df.write.mode("overwrite")
+        .option("compression", "gzip")
         .option("header", "true")
         .option("escape", '"')
         .option("quoteAll", "false")

@@ -136,3 +136,11 @@ def test_quarantine_accounts_for_every_source_row(spark, data_dir):
     staged = Models(spark, source).stg_order_items.count()
     assert lost.count() + staged == read_table(spark, source, "order_items").count()
     assert lost.exceptAll(read_table(spark, source, "order_items")).count() == 0
+
+
+def test_extracts_are_compressed_and_keep_their_rows(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("CAST(id AS STRING) AS review_id", "'two\\nlines, \"quoted\"' AS review_comment_message")
+    rows = spark.createDataFrame([], SCHEMAS["order_reviews"]).unionByName(rows, allowMissingColumns=True).coalesce(1)
+    write_extract(rows, f"{tmp_path}/order_reviews.csv")
+    assert sum(file.stat().st_size for file in (tmp_path / "order_reviews.csv").glob("part-*")) < 20_000
+    assert sorted(read_extract(spark, str(tmp_path), "order_reviews").collect(), key=str) == sorted(rows.collect(), key=str)
