@@ -201,7 +201,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     keyed = keyed.withColumn("touched", touched)
     joined = keyed.where("touched").join(
         found, F.col("row.doc_id").eqNullSafe(F.col("found_id")) & (F.col("digest") == F.col("found_digest")), "left")
-    left = F.arrow_udf(_cut, "text string, n_removed int")("row.text", "lines", "spans.start", "spans.stop")
+    # Else a later filter on the result would cut every text a second time, in a second Python process per task.
+    cut_once = F.arrow_udf(_cut, "text string, n_removed int").asNondeterministic()
+    left = cut_once("row.text", "lines", "spans.start", "spans.stop")
     changed = joined.select("row", left.alias("left")).select("row", "left.text", F.coalesce("left.n_removed", F.lit(0)).alias("n_removed"))
     cleaned = changed.union(keyed.where("not touched").select("row", "row.text", F.lit(0)))
     return cleaned.select("row", "text", F.coalesce(F.size(F.split("row.text", "\n")), F.lit(0)).alias("n_lines"), "n_removed")

@@ -59,6 +59,12 @@ def test_frequent_short_lines(spark):
     assert all(r.n_removed == 0 for r in few)
 
 
+def test_texts_are_cut_once(spark, capsys):
+    docs = documents(spark, ["one two three four five", "one two three four five"])
+    without_repeats(docs).explain()
+    assert capsys.readouterr().out.count("[_cut(") == 1
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "one two three four\nfive"
     docs = documents(spark, [text, text, text], doc_id=[1, 1, None])
