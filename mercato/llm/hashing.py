@@ -73,10 +73,19 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of the value sequence; equal contents hash alike wherever they stand."""
-    up, down = powers(len(values) + 1)
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """What ``hashes_between`` needs of a value sequence, for any number of spans."""
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:-1], out=sums[1:])
-    length = (ends - starts).astype(np.uint64)
-    return mix((sums[ends] - sums[starts]) * down[starts] + length * MULTIPLY[7])
+    np.cumsum(values * powers(len(values) + 1)[0][:-1], out=sums[1:])
+    return sums
+
+
+def hashes_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span; equal contents hash alike wherever they stand."""
+    down = powers(len(sums))[1]
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64) * MULTIPLY[7])
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of the value sequence."""
+    return hashes_between(running_sums(values), starts, ends)

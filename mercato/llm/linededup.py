@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm import hashing
-from mercato.llm.passages import bitmap, marked, repeated_passages
+from mercato.llm.passages import bitmap, marked, repeated, repeated_passages
 from mercato.llm.storage import stored
 from mercato.llm.tasks import map_arrow, ship_package
 
-WINDOWS = "doc_id long, digest long, fingerprint long, content long, first int, last int"
+WINDOWS = "short boolean, doc_id long, digest long, fingerprint long, content long, first int, last int"
 CHANCE = 5  # words; a shorter repeated piece of a line may go on from a passage by chance
 SOME = 200  # texts that are cut together
 SMALLEST = np.int64(np.iinfo(np.int64).max)
@@ -46,8 +46,8 @@ def shortest_windows(sizes: np.ndarray, of_doc: np.ndarray, least: int) -> tuple
     return pairs // max(len(sizes), 1), pairs % max(len(sizes), 1)
 
 
-def _windows(least: int, in_bytes: bool = False):
-    """Make the function that gives the windows of each text of a batch, of so many words or bytes."""
+def _windows(min_words: int, min_bytes: int):
+    """Make the function that gives the windows of each text of a batch: those of so many words, and short ones of so many bytes."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in hashing.text_buffers(batch.column("text")):
@@ -58,62 +58,62 @@ def _windows(least: int, in_bytes: bool = False):
                 first_of_word, _, _ = hashing.runs(~hashing.SPACE[data], offsets)
                 words = np.searchsorted(first_of_word, ends) - np.searchsorted(first_of_word, starts)
                 lines = hashing.span_hashes(hashing.BYTE[data], starts, ends)
-                ranks = np.where(words > 0, lines.view(np.int64), SMALLEST)
-                sizes = np.where(words > 0, ends - starts, 0) if in_bytes else words
-                first, last = shortest_windows(sizes, of_doc, least)
-                if len(first):
-                    bounds = np.stack([first, last + 1], 1).ravel()
-                    smallest = np.minimum.reduceat(np.append(ranks, SMALLEST), bounds)[::2]
-                    content = hashing.span_hashes(lines, first, last + 1)
+                ranks = np.append(np.where(words > 0, lines.view(np.int64), SMALLEST), SMALLEST)
+                sums = hashing.running_sums(lines)
+                for short, sizes, least in ((False, words, min_words), (True, np.where(words > 0, ends - starts, 0), min_bytes)):
+                    first, last = shortest_windows(sizes, of_doc, least)
+                    if not len(first):
+                        continue
+                    smallest = np.minimum.reduceat(ranks, np.stack([first, last + 1], 1).ravel())[::2]
+                    content = hashing.hashes_between(sums, first, last + 1)
                     doc = np.searchsorted(of_doc, first, "right") - 1
                     of = pa.array(row + doc)
                     yield pa.RecordBatch.from_arrays([
-                        batch.column("doc_id").take(of), batch.column("digest").take(of), pa.array(smallest),
-                        pa.array(content.view(np.int64)), pa.array(first - of_doc[doc], pa.int32()), pa.array(last - of_doc[doc], pa.int32()),
-                    ], names=["doc_id", "digest", "fingerprint", "content", "first", "last"])
+                        pa.array(np.full(len(first), short)), batch.column("doc_id").take(of), batch.column("digest").take(of),
+                        pa.array(smallest), pa.array(content.view(np.int64)),
+                        pa.array(first - of_doc[doc], pa.int32()), pa.array(last - of_doc[doc], pa.int32()),
+                    ], names=["short", "doc_id", "digest", "fingerprint", "content", "first", "last"])
     return windows
 
 
-def repeated_lines(texts: DataFrame, min_words: int = 50) -> DataFrame:
-    """Line numbers (from 0) that lie in a run of ``min_words`` words or more which also occurs earlier.
+def line_windows(texts: DataFrame, min_words: int = 50, min_bytes: int = 20) -> DataFrame:
+    """The shortest line runs of ``min_words`` words and, marked ``short``, those of ``min_bytes`` bytes.
 
-    ``texts`` has doc_id, digest (a hash of the text) and text.  Earlier means a
-    smaller doc_id, or the same document further up.  Returns doc_id, digest and
-    ``lines``, for documents with such lines only.  Work per hot passage is an
-    aggregate and a join that adaptive execution can split; copies are never
-    paired with each other, only with the first one.
+    ``texts`` has doc_id, digest (a hash of the text) and text.
     """
-    windows = stored(map_arrow(texts, _windows(min_words), WINDOWS), "line-windows")
+    return stored(map_arrow(texts, _windows(min_words, min_bytes), WINDOWS), "line-windows")
+
+
+def repeated_lines(windows: DataFrame) -> DataFrame:
+    """Line numbers (from 0) that lie in a run of enough words which also occurs earlier.
+
+    ``windows`` comes from ``line_windows``.  Earlier means a smaller doc_id, or the
+    same document further up.  Returns doc_id, digest and ``lines``, for documents
+    with such lines only.  Work per hot passage is an aggregate and a join that
+    adaptive execution can split; copies are never paired with each other, only
+    with the first one.
+    """
+    windows = windows.where("not short").drop("short")
+    candidates = stored(repeated(windows, "fingerprint").drop("fingerprint"), "line-candidates")
+    again = stored(repeated(candidates, "content"), "repeated-line-windows")
     place = F.struct("doc_id", "digest", "first")
-    shared = (
-        windows.groupBy("fingerprint").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-        .where("earliest < latest").select("fingerprint")
-    )
-    candidates = windows.join(shared, "fingerprint")
-    first_places = stored(
-        candidates.groupBy("content").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-        .where("earliest < latest").select("content", "earliest"), "first-windows")
-    later = windows.join(first_places, "content").where(place > F.col("earliest"))
-    return _line_numbers(later)
+    first_places = again.groupBy("content").agg(F.min(place).alias("earliest"))
+    return _line_numbers(again.join(first_places, "content").where(place > F.col("earliest")))
 
 
-def frequent_lines(texts: DataFrame, min_bytes: int = 20, min_documents: int = 10) -> DataFrame:
+def frequent_lines(windows: DataFrame, min_documents: int = 10) -> DataFrame:
     """Line numbers of later copies of short runs that stand in ``min_documents`` documents or more.
 
-    Takes and returns the same columns as ``repeated_lines``.  Runs are the shortest
-    of ``min_bytes`` bytes, so that a lone tiny line never counts.
+    Takes and returns the same columns as ``repeated_lines``.  Short runs have a
+    least number of bytes, so that a lone tiny line never counts.
     """
-    windows = map_arrow(texts, _windows(min_bytes, in_bytes=True), WINDOWS)
-    often = stored(windows.groupBy("content").count().where(F.col("count") >= min_documents).select("content"), "often")
-    windows = stored(windows.join(often, "content"), "frequent-windows")
-    document = F.struct("doc_id", "digest")
+    windows = stored(repeated(windows.where("short"), "content", min_documents), "frequent-windows")
+    place = F.struct("doc_id", "digest", "first")
     first_places = (
-        windows.groupBy("content").agg(F.min(F.struct("doc_id", "digest", "first")).alias("earliest"),
-                                       F.countDistinct(document).alias("documents"))
+        windows.groupBy("content").agg(F.min(place).alias("earliest"), F.countDistinct(F.struct("doc_id", "digest")).alias("documents"))
         .where(F.col("documents") >= min_documents).drop("documents")
     )
-    return _line_numbers(windows.join(first_places, "content").where(
-        F.struct("doc_id", "digest", "first") > F.col("earliest")))
+    return _line_numbers(windows.join(first_places, "content").where(place > F.col("earliest")))
 
 
 def _line_numbers(later: DataFrame) -> DataFrame:
@@ -132,9 +132,10 @@ def cut(text: str, lines: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
     of fewer than ``CHANCE`` words stays.
     """
     data, gone = text.encode(), set(lines.tolist())
-    edges = np.bincount(starts, minlength=len(data) + 1) - np.bincount(stops, minlength=len(data) + 1)
-    depth = np.concatenate([[0], np.cumsum(edges)]) > 0
-    runs = np.flatnonzero(depth[1:] != depth[:-1]).reshape(-1, 2).tolist()
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(stops[order])
+    apart = starts[1:] > reach[:-1]
+    runs = list(zip(starts[np.append(True, apart)[:len(starts)]].tolist(), reach[np.append(apart, True)[:len(starts)]].tolist()))
     kept, at, run, removed = [], 0, 0, 0
     for i, line in enumerate(data.split(b"\n")):
         end, rest, begin = at + len(line), [], 0
@@ -189,7 +190,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ship_package(docs.sparkSession)
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("digest"))
     texts = keyed.select("row.doc_id", "digest", "row.text")
-    lines = repeated_lines(texts, min_words).union(frequent_lines(texts))
+    windows = line_windows(texts, min_words)
+    lines = repeated_lines(windows).union(frequent_lines(windows))
     parts = [lines.selectExpr("*", "cast(null as array<struct<start:int,stop:int>>) as spans"),
              repeated_passages(texts, min_words).selectExpr("doc_id", "digest", "cast(null as array<int>) as lines", "spans")]
     found = stored(
@@ -200,13 +202,14 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     touched = F.arrow_udf(_is_marked(bitmap(found, "found_digest")), "boolean")("digest")
     keyed = keyed.withColumn("touched", touched)
     joined = keyed.where("touched").join(
-        found, F.col("row.doc_id").eqNullSafe(F.col("found_id")) & (F.col("digest") == F.col("found_digest")), "left")
+        found.hint("shuffle_hash"), F.col("row.doc_id").eqNullSafe(F.col("found_id")) & (F.col("digest") == F.col("found_digest")), "left")
     # Else a later filter on the result would cut every text a second time, in a second Python process per task.
     cut_once = F.arrow_udf(_cut, "text string, n_removed int").asNondeterministic()
     left = cut_once("row.text", "lines", "spans.start", "spans.stop")
     changed = joined.select("row", left.alias("left")).select("row", "left.text", F.coalesce("left.n_removed", F.lit(0)).alias("n_removed"))
     cleaned = changed.union(keyed.where("not touched").select("row", "row.text", F.lit(0)))
-    return cleaned.select("row", "text", F.coalesce(F.size(F.split("row.text", "\n")), F.lit(0)).alias("n_lines"), "n_removed")
+    breaks = F.octet_length("row.text") - F.octet_length(F.replace("row.text", F.lit("\n"), F.lit("")))
+    return cleaned.select("row", "text", F.coalesce(breaks + 1, F.lit(0)).alias("n_lines"), "n_removed")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

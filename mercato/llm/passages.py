@@ -25,13 +25,16 @@ FILTER_BITS = 1 << 25  # of the bitmaps that pick rows by their marks
 PART = 4096  # bytes of a bitmap that Spark builds
 
 
-def word_segments(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
-    """Word starts and ends, then anchor, first and last window, and text number of each segment."""
+def word_segments(data: np.ndarray, sums: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """Word starts and ends, then anchor, first and last window, and text number of each segment.
+
+    ``sums`` are the running sums of the texts' bytes.
+    """
     starts, ends, of_text = hashing.runs(~hashing.SPACE[data], offsets)
     gram = max(least // 6, 1)
     if len(starts) < least:
         return starts, ends, np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
-    smallest = hashing.span_hashes(hashing.BYTE[data], starts[:len(starts) - gram + 1], ends[gram - 1:])
+    smallest = hashing.hashes_between(sums, starts[:len(starts) - gram + 1], ends[gram - 1:])
     width, span = least - gram + 1, 1
     while span * 2 <= width:
         smallest = np.minimum(smallest[:-span], smallest[span:])
@@ -48,17 +51,21 @@ def word_segments(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np
     return starts, ends, smallest[first[whole]], first[whole], last[whole], text[whole]
 
 
-def _spans(least: int, wanted: np.ndarray | None = None):
+def _spans(least: int, wanted: np.ndarray | None = None, wanted_texts: np.ndarray | None = None):
     """Make the function that gives the segments of each text, or the single windows of those with wanted marks.
 
     A mark is a short hash of a document and the content of one of its segments.
+    Texts without a wanted segment are told by their digest and left out early.
     """
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if wanted_texts is not None:
+                batch = batch.filter(pa.array(marked(wanted_texts, batch.column("digest").to_numpy())))
             for row, data, offsets in hashing.text_buffers(batch.column("text")):
-                starts, ends, anchor, first, last, text = word_segments(data, offsets, least)
+                sums = hashing.running_sums(hashing.BYTE[data])
+                starts, ends, anchor, first, last, text = word_segments(data, sums, offsets, least)
                 start, stop = starts[first], ends[last + least - 1]
-                content = hashing.span_hashes(hashing.BYTE[data], start, stop)
+                content = hashing.hashes_between(sums, start, stop)
                 documents = [batch.column(c).fill_null(0).to_numpy().view(np.uint64)[row + text] for c in ("doc_id", "digest")]
                 mark = hashing.mix(content + documents[0] * hashing.MULTIPLY[0] + documents[1]).view(np.int64) & (FILTER_BITS - 1)
                 if wanted is not None:
@@ -67,7 +74,7 @@ def _spans(least: int, wanted: np.ndarray | None = None):
                     first = np.repeat(first[some] - np.cumsum(count) + count, count) + np.arange(count.sum())
                     anchor, text, mark = (np.repeat(part[some], count) for part in (anchor, text, mark))
                     start, stop = starts[first], ends[first + least - 1]
-                    content = hashing.span_hashes(hashing.BYTE[data], start, stop)
+                    content = hashing.hashes_between(sums, start, stop)
                 of = pa.array(row + text)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(of), batch.column("digest").take(of), pa.array(mark, pa.int32()),
@@ -93,15 +100,13 @@ def marked(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _later(spans: DataFrame) -> DataFrame:
-    """The spans whose content also stands in an earlier document."""
-    place = F.struct("doc_id", "digest")
-    whole = F.struct("doc_id", "digest", "start", "stop")  # all columns, so that Spark can use one shuffle twice
-    repeated = spans.groupBy("content").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("content")
-    spans = spans.join(repeated, "content")
-    first = spans.groupBy("content").agg(F.min(whole).alias("earliest"))
-    return spans.join(first, "content").where(
-        place > F.struct("earliest.doc_id", "earliest.digest")).select("doc_id", "digest", "start", "stop")
+def repeated(rows: DataFrame, column: str, least: int = 2) -> DataFrame:
+    """The rows whose value in a column stands in ``least`` rows or more.
+
+    The repeated values are the small side of the join, so the rows need no sorting.
+    """
+    often = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).select(column)
+    return rows.join(often.hint("shuffle_hash"), column)
 
 
 def repeated_passages(texts: DataFrame, min_words: int = 50) -> DataFrame:
@@ -112,17 +117,22 @@ def repeated_passages(texts: DataFrame, min_words: int = 50) -> DataFrame:
     spans only.  Earlier means a smaller doc_id.
     """
     segments = stored(map_arrow(texts, _spans(min_words), SPANS), "passage-segments")
-    anchors = stored(
+    anchors = (
         segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-        .where("n > 1").select("anchor", (F.col("low") < F.col("high")).alias("differ")), "passage-anchors")
+        .where("n > 1").select("anchor", (F.col("low") < F.col("high")).alias("differ")))
+    # Most segments stand alone and are of no more use.
+    segments = stored(segments.join(anchors.hint("shuffle_hash"), "anchor"), "shared-segments")
     firsts = stored(
-        segments.join(anchors, "anchor").groupBy("anchor", "content")
+        segments.groupBy("anchor", "content")
         .agg(F.min(F.struct("doc_id", "digest", "mark")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("differ").alias("differ")),
         "first-segments")
     place = F.struct("doc_id", "digest")
     copies = segments.join(firsts.where("n > 1").select("anchor", "content", "first"), ["anchor", "content"]).where(
         place > F.struct("first.doc_id", "first.digest")).select("doc_id", "digest", "start", "stop")
-    windows = map_arrow(texts, _spans(min_words, bitmap(firsts.where("differ").select("first.mark"), "mark")), SPANS)
+    differ = firsts.where("differ").select("first.mark", "first.digest")
+    windows = map_arrow(texts, _spans(min_words, bitmap(differ, "mark"), bitmap(differ, "digest")), SPANS)
     windows = stored(windows.select("doc_id", "digest", "content", "start", "stop"), "passage-windows")
-    found = copies.union(_later(windows))
-    return found.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    windows = stored(repeated(windows, "content"), "repeated-windows")
+    earliest = windows.groupBy("content").agg(F.min(place).alias("earliest"))
+    later = windows.join(earliest, "content").where(place > F.col("earliest")).select("doc_id", "digest", "start", "stop")
+    return copies.union(later).groupBy("doc_id", "digest").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))

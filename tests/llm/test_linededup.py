@@ -1,5 +1,6 @@
 import random
 
+from mercato.llm import linededup
 from mercato.llm.linededup import remove_repeats, without_repeats
 from tests.llm.frames import documents
 
@@ -65,6 +66,14 @@ def test_texts_are_cut_once(spark, capsys):
     assert capsys.readouterr().out.count("[_cut(") == 1
 
 
+def test_lines_are_hashed_once(spark, monkeypatch):
+    passes, map_arrow = [], linededup.map_arrow
+    monkeypatch.setattr(linededup, "map_arrow", lambda *parts: passes.append(parts) or map_arrow(*parts))
+    text = "one two three four\nfive"
+    assert sorted(r.n_removed for r in remove_repeats(documents(spark, [text, text]), 3).collect()) == [0, 2]
+    assert len(passes) == 1
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "one two three four\nfive"
     docs = documents(spark, [text, text, text], doc_id=[1, 1, None])
