@@ -19,7 +19,7 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.llm import hashing
@@ -31,6 +31,7 @@ SKETCHES = "doc_id long, set_id long, n_shingles int, least int, sketch array<lo
 PACKED = "bucket int, keys binary, sets binary"
 MEMBERS = "key long, set_id long"
 WORDS = 8  # of 64 bits each in a sketch
+STILL_COMMON = "1 + least div 8"  # blocks that a similar pair shares without the most frequent ones
 FILTER_BITS = 1 << 25  # of the bitmap that picks the texts to compare
 KEY_BYTES = 5  # of a packed key, besides its bucket
 PENDING = 1 << 20  # keys that are packed or searched at a time
@@ -222,6 +223,23 @@ def _may_match(percent: int) -> Column:
     return distance * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
 
 
+def _rarest(members: DataFrame) -> DataFrame:
+    """The members (key, set_id, holders, least) without the most widely held keys of each set.
+
+    Frequent phrases fill blocks of many unrelated texts.  A similar pair shares
+    ``least`` keys or more, so a set with fewer has no partner.  Both sides rank
+    their keys in one order, and each leaves out all but ``STILL_COMMON`` of ``least``
+    keys from the frequent end, so at least that many that a similar pair shares are left.
+    """
+    keys = Window.partitionBy("set_id")
+    return (
+        members.withColumn("place", F.row_number().over(keys.orderBy(F.desc("holders"), "key")))
+        .withColumn("keys", F.count(F.lit(1)).over(keys))
+        .where(f"keys >= least and place > least - ({STILL_COMMON})")
+        .drop("place", "keys", "holders")
+    )
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, facts: DataFrame, width: int, percent: int, *columns: str) -> DataFrame:
     """The named columns of the pairs (a, b) whose sets are similar enough; only their texts are read again."""
     ends = pairs.withColumn("set_id", F.explode(F.array("a", "b")))
@@ -262,7 +280,7 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     leads each block.  Every set is first compared with the leader it has most
     blocks in common with, which joins groups of near copies without pairing them
     all; only pairs that are still in different classes are then compared with
-    each other, so no link is lost.
+    each other, found by the rarest blocks they share, so no link is lost.
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(map_arrow(docs, _sketches(width, percent), SKETCHES), "parity-sketches")
@@ -292,15 +310,17 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_members = stored(placed.join(mixed.select("key"), "key").join(facts.drop("doc_id"), "set_id"), "open-members")
+    mixed = placed.groupBy("key").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("holders")).where("low < high")
+    open_members = stored(
+        _rarest(placed.join(mixed.select("key", "holders"), "key").join(facts.drop("doc_id"), "set_id")), "open-members")
     x, y = [open_members.select("key", F.col("set_id").alias(a), F.col("root").alias(f"root_{a}"),
                                 F.struct("n", "least", "sketch").alias(side)) for a, side in (("a", "x"), ("b", "y"))]
     across = stored(
         x.join(y, "key").where("root_a < root_b").where(_may_match(percent))
         .groupBy("a", "b", "root_a", "root_b")
         .agg(F.count(F.lit(1)).alias("common"), F.first(F.greatest("x.least", "y.least")).alias("least"))
-        .where("common >= least").drop("common", "least"), "pairs-across")
+        .where(f"common >= {STILL_COMMON}").drop("common", "least"), "pairs-across")
     more = _verified(across, docs, facts, width, percent, "root_a", "root_b").toDF("a", "b").distinct()
     merged = components(stored(more, "more-links"))
     roots = follow(roots, merged).unionByName(merged.join(roots, "node", "left_anti")).withColumnRenamed("node", "set_id")

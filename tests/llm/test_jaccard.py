@@ -1,6 +1,7 @@
 import random
 import re
 
+from mercato.llm import jaccard
 from mercato.llm.jaccard import one_of_each, similar_classes
 from tests.llm.frames import documents
 
@@ -64,3 +65,26 @@ def test_one_of_each_with_null_and_repeated_ids(spark):
                      doc_id=[1, 2, 2, None, 2, None, 7])
     kept = [(r.doc_id, r.text) for r in one_of_each(docs).collect()]
     assert sorted(kept, key=lambda r: r[1]) == [(1, texts[0]), (2, texts[1]), (None, texts[2]), (7, texts[3])]
+
+
+def test_frequent_phrases_do_not_pair_unrelated_texts(spark, monkeypatch):
+    rng = random.Random(5)
+    phrases = [" ".join(f"common{i}x{k}" for k in range(5)) for i in range(40)]
+    texts = []
+    for i in range(300):
+        own = [f"own{i}x{k}" for k in range(200)]
+        for phrase in rng.sample(phrases, 30):
+            own.insert(rng.randrange(len(own)), phrase)
+        texts.append(" ".join(own))
+    texts += [edited(rng, text.split(), 5) for text in texts[:20]]
+    tables = {}
+
+    def kept(frame, name, store=jaccard.stored):
+        tables[name] = store(frame, name)
+        return tables[name]
+
+    monkeypatch.setattr(jaccard, "stored", kept)
+    got = sorted(map(tuple, similar_classes(documents(spark, texts)).collect()))
+    assert got == expected(range(len(texts)), texts, 5, 80)
+    compared = tables["open-members"].groupBy("key").count().selectExpr("coalesce(sum(count * (count - 1) / 2), 0)")
+    assert compared.first()[0] < 10 * len(texts)
